@@ -97,7 +97,8 @@ def current_ticket_state(
     """
     latest = latest_raw_tickets(tickets, uploads, keep_text=keep_text, with_seen=with_seen)
     processed = process_tickets(latest, rules) if not keep_text else _process_keep_text(latest, rules)
-    return processed
+    seen = [c for c in ("first_seen", "last_seen", "n_versions") if c in latest.columns]
+    return processed.select(*[c for c in processed.columns if c not in seen], *seen)
 
 
 def _process_keep_text(df: DataFrame, rules: Rules) -> DataFrame:

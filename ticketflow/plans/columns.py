@@ -14,6 +14,7 @@ from ticketflow.functions import parse_exact_timestamp
 from ticketflow.operators.clean import drop_columns, fill_nulls, title_case_columns
 from ticketflow.operators.features import derived_columns
 from ticketflow.operators.pipeline import clean_tickets
+from ticketflow.plans.reference_sql import PROCESSED_ROWS_SQL, duck_title
 from ticketflow.rules import DOCUMENTED, LITERAL, Rules
 from ticketflow.schema import CATEGORY_COLUMNS, LONG_TEXT_COLUMNS
 from ticketflow.session import table
@@ -91,3 +92,39 @@ def csat_bucket_literal(spark: SparkSession, root: str) -> DataFrame:
 
 def resolution_speed(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root, "resolution_speed")
+
+
+# Reference SQL (DuckDB) over the `tickets` view, one statement per job above.
+FILL_REGION_SQL = "SELECT ticket_id, upload_id, coalesce(region, 'Unknown') AS region FROM tickets"
+FILL_SUMMARY_SQL = (
+    "SELECT ticket_id, upload_id, coalesce(resolution_summary, 'Pending') AS resolution_summary "
+    "FROM tickets"
+)
+FILL_HOURS_SQL = (
+    "SELECT ticket_id, upload_id, coalesce(resolution_time_hours, 0.0) AS resolution_time_hours "
+    "FROM tickets"
+)
+TITLE_CASE_SQL = "SELECT ticket_id, upload_id, " + ", ".join(
+    f"{duck_title(c)} AS {c}" for c in CATEGORY_COLUMNS
+) + " FROM tickets"
+PARSE_CREATED_AT_SQL = (
+    "SELECT ticket_id, upload_id, try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at "
+    "FROM tickets"
+)
+DROP_LONG_TEXT_SQL = "SELECT * EXCLUDE (initial_message, agent_first_reply) FROM tickets"
+IS_RESOLVED_SQL = f"SELECT ticket_id, upload_id, is_resolved FROM ({PROCESSED_ROWS_SQL})"
+SLA_BREACHED_SQL = f"SELECT ticket_id, upload_id, sla_breached FROM ({PROCESSED_ROWS_SQL})"
+SENTIMENT_SCORE_SQL = f"SELECT ticket_id, upload_id, sentiment_score FROM ({PROCESSED_ROWS_SQL})"
+CSAT_BUCKET_SQL = f"SELECT ticket_id, upload_id, csat_bucket FROM ({PROCESSED_ROWS_SQL})"
+RESOLUTION_SPEED_SQL = f"SELECT ticket_id, upload_id, resolution_speed FROM ({PROCESSED_ROWS_SQL})"
+SENTIMENT_SCORE_LITERAL_SQL = f"""
+SELECT ticket_id, upload_id,
+  CASE {duck_title('customer_sentiment')} WHEN 'Very_Negative' THEN -2 WHEN 'Negative' THEN -1
+       WHEN 'Neutral' THEN 0 WHEN 'Positive' THEN 1 WHEN 'Very_Positive' THEN 2 ELSE 0 END
+       AS sentiment_score
+FROM tickets"""
+CSAT_BUCKET_LITERAL_SQL = """
+SELECT ticket_id, upload_id,
+  CASE WHEN csat_score <= 2 THEN 'Detractor' WHEN csat_score = 3 THEN 'Neutral' ELSE 'Promoter' END
+       AS csat_bucket
+FROM tickets"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ticketflow.functions import blank, parse_exact_timestamp
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.operators.publish import publish
+from ticketflow.plans.reference_sql import PROCESSED_ROWS_SQL
 from ticketflow.rules import DOCUMENTED, LITERAL, Rules
 from ticketflow.session import run_dir, table
 from ticketflow.sources.catalog import register_table
@@ -254,3 +255,37 @@ def ticket_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "validation")
     quarantine_split(tickets, f"{base}/processed", f"{base}/quarantine")
     return validation_reasons(tickets).select("ticket_id", "upload_id", "valid", "reasons")
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+TICKETS_ETL_BATCH_SQL = PROCESSED_ROWS_SQL
+GATED_PUBLISH_SQL = PROCESSED_ROWS_SQL
+PARQUET_OVERWRITE_SQL = PROCESSED_ROWS_SQL
+PARQUET_PARTITIONED_SQL = PROCESSED_ROWS_SQL
+TICKETS_ETL_LITERAL_SQL = f"""
+SELECT * REPLACE (
+  CASE customer_sentiment WHEN 'Very_Negative' THEN -2 WHEN 'Negative' THEN -1
+       WHEN 'Neutral' THEN 0 WHEN 'Positive' THEN 1 WHEN 'Very_Positive' THEN 2 ELSE 0 END
+       AS sentiment_score,
+  CASE WHEN csat_score <= 2 THEN 'Detractor' WHEN csat_score = 3 THEN 'Neutral' ELSE 'Promoter' END
+       AS csat_bucket)
+FROM ({PROCESSED_ROWS_SQL})"""
+SNAPSHOT_RUN_SQL = f"""
+SELECT * FROM ({PROCESSED_ROWS_SQL})
+WHERE upload_id IN (SELECT DISTINCT upload_id FROM tickets ORDER BY upload_id LIMIT 2)"""
+UPLOAD_TRIGGERED_SNAPSHOT_SQL = f"""
+SELECT * FROM ({PROCESSED_ROWS_SQL}) WHERE upload_id = (SELECT min(upload_id) FROM tickets)"""
+SCAN_TIME_RANGE_SQL = f"""
+SELECT * FROM ({PROCESSED_ROWS_SQL})
+WHERE created_at >= TIMESTAMP '2025-01-01 00:00:00' AND created_at < TIMESTAMP '2025-04-01 00:00:00'"""
+SCAN_REGION_SQL = f"SELECT * FROM ({PROCESSED_ROWS_SQL}) WHERE region IN ('Emea', 'Unknown')"
+TICKET_VALIDATION_QUARANTINE_SQL = """
+SELECT ticket_id, upload_id, len(reasons) = 0 AS valid, reasons FROM (
+  SELECT ticket_id, upload_id, list_filter([
+    CASE WHEN ticket_id IS NULL OR regexp_matches(ticket_id, '^\\s*$') THEN 'missing_id' END,
+    CASE WHEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') IS NULL THEN 'bad_created_at' END,
+    CASE WHEN csat_score IS NOT NULL AND (csat_score < 1 OR csat_score > 5)
+         THEN 'csat_out_of_range' END,
+    CASE WHEN isnan(resolution_time_hours) OR resolution_time_hours < 0 THEN 'bad_hours' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM tickets)"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.functions import blank, title_case
 from ticketflow.plans.etl import processed_rows
+from ticketflow.plans.reference_sql import PROCESSED_ROWS_SQL, duck_title
 from ticketflow.rules import DOCUMENTED
 from ticketflow.schema import CATEGORY_COLUMNS
 from ticketflow.session import table
@@ -162,3 +163,61 @@ def heavy_customers(df: DataFrame, share: float = 0.01) -> DataFrame:
 def heavy_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     return heavy_customers(table(spark, root, "tickets").select("customer_id"))
 
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+SLA_BY_PLAN_SQL = f"""
+SELECT sla_plan, count(*) AS tickets, CAST(sum(is_resolved) AS BIGINT) AS resolved,
+       CAST(sum(sla_breached) AS BIGINT) AS breached
+FROM ({PROCESSED_ROWS_SQL}) GROUP BY sla_plan"""
+SENTIMENT_BY_AREA_SQL = f"""
+SELECT product_area, count(*) AS tickets, avg(sentiment_score) AS avg_sentiment
+FROM ({PROCESSED_ROWS_SQL}) GROUP BY product_area"""
+CSAT_BY_SEGMENT_SQL = f"""
+SELECT customer_segment, csat_bucket, count(*) AS tickets
+FROM ({PROCESSED_ROWS_SQL}) GROUP BY customer_segment, csat_bucket"""
+SPEED_BY_REGION_SQL = f"""
+SELECT region, resolution_speed, count(*) AS tickets,
+       avg(CASE WHEN resolution_time_hours <> 0 AND NOT isnan(resolution_time_hours)
+                THEN resolution_time_hours END) AS avg_hours
+FROM ({PROCESSED_ROWS_SQL}) GROUP BY region, resolution_speed"""
+EXACT_COPIES_SQL = "SELECT *, count(*) AS n_copies FROM tickets GROUP BY ALL"
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    + (
+        f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s*$')) AS blanks, "
+        if c not in ("resolution_time_hours", "reopened", "csat_score", "upload_id")
+        else "CAST(NULL AS BIGINT) AS blanks, "
+    )
+    + (
+        f"count(*) FILTER (WHERE isnan({c})) AS nans "
+        if c == "resolution_time_hours"
+        else "CAST(NULL AS BIGINT) AS nans "
+    )
+    + "FROM tickets"
+    for c in (
+        "ticket_id", "created_at", "priority", "status", "channel", "customer_id",
+        "customer_segment", "sla_plan", "region", "product_area", "issue_type", "platform",
+        "resolution_time_hours", "reopened", "resolution_summary", "csat_score",
+        "customer_sentiment", "initial_message", "agent_first_reply", "assigned_agent", "upload_id",
+    )
+)
+CATEGORY_INVENTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, "
+    + (
+        f"{duck_title(f'coalesce({c}, {chr(39)}Unknown{chr(39)})')}"
+        if c == "region"
+        else duck_title(c)
+    )
+    + f" AS cleaned_value, count(*) AS rows FROM tickets GROUP BY {c}"
+    for c in CATEGORY_COLUMNS
+)
+PLAN_MISMATCHES_SQL = """
+SELECT customer_id, list_sort(list_distinct(list(plan))) AS plans, count(*) AS rows
+FROM (SELECT customer_id, lower(regexp_replace(sla_plan, '^\\s+|\\s+$', '', 'g')) AS plan FROM tickets)
+WHERE plan IS NOT NULL AND plan <> ''
+GROUP BY customer_id HAVING count(DISTINCT plan) >= 2"""
+HEAVY_CUSTOMERS_SQL = """
+SELECT customer_id, CAST(count(*) AS DOUBLE) AS est_rows FROM tickets
+WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM tickets)"""

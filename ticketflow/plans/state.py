@@ -20,6 +20,12 @@ from ticketflow.operators.state import (
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.operators.windows import flag_recent_predecessor, trailing_daily
 from ticketflow.plans.etl import use_utc
+from ticketflow.plans.reference_sql import (
+    CURRENT_STATE_SQL,
+    LATEST_RAW_SQL,
+    PROCESSED_ROWS_SQL,
+    duck_title,
+)
 from ticketflow.rules import DOCUMENTED
 from ticketflow.schema import PROCESSED_COLUMNS
 from ticketflow.session import run_dir, table
@@ -273,6 +279,8 @@ def daily_open_backlog(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.to_date(F.min("event_time")).alias("closed"))
     )
     spans = opened.join(closes, "ticket_id", "left")
+    # A ticket closed on or before its opening day is never open at the end of a day.
+    spans = spans.where(F.col("closed").isNull() | (F.col("closed") > F.col("opened")))
     deltas = spans.select(
         F.explode(
             F.array(
@@ -369,6 +377,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def current_state_path(spark: SparkSession, state_dir: str) -> str | None:
+    """Folder of the current version of the keyed table kept under `state_dir`."""
+    return _latest_commit(_read_or_none(spark, f"{state_dir}/commits"))
+
+
 def _latest_commit(commits: DataFrame | None) -> str | None:
     if commits is None:
         return None
@@ -390,3 +403,120 @@ def ticket_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     upsert_files(spark, state_dir, tickets, uploads)
     version = upsert_files(spark, state_dir, tickets, uploads)
     return spark.read.parquet(version).select(*STATE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+_S = f"({CURRENT_STATE_SQL})"
+CURRENT_TICKET_STATE_SQL = CURRENT_STATE_SQL
+NPS_BY_CHANNEL_SQL = f"""
+SELECT channel, surveyed, promoters, detractors,
+       CASE WHEN surveyed > 0 THEN 100.0 * (promoters - detractors) / surveyed END AS nps
+FROM (SELECT channel, count(*) FILTER (WHERE csat_score BETWEEN 1 AND 5) AS surveyed,
+             count(*) FILTER (WHERE csat_score IN (4, 5)) AS promoters,
+             count(*) FILTER (WHERE csat_score IN (1, 2)) AS detractors
+      FROM {_S} GROUP BY channel)"""
+AGENT_WORKLOAD_SQL = f"""
+SELECT assigned_agent, count(*) AS tickets, CAST(sum(is_resolved) AS BIGINT) AS resolved,
+       CAST(sum(sla_breached) AS BIGINT) AS breached,
+       avg(CASE WHEN csat_score BETWEEN 1 AND 5 THEN csat_score END) AS avg_csat
+FROM {_S} WHERE assigned_agent IS NOT NULL GROUP BY assigned_agent"""
+REPEAT_CONTACT_SQL = f"""
+SELECT customer_id, count(*) AS tickets, count(*) FILTER (WHERE rep) AS repeat_tickets,
+       count(*) FILTER (WHERE rep) / count(*) AS repeat_rate
+FROM (SELECT customer_id,
+             coalesce(epoch_us(created_at) - epoch_us(lag(created_at) OVER (
+               PARTITION BY customer_id ORDER BY created_at, ticket_id)) <= 168 * 3600000000, false) AS rep
+      FROM {_S} WHERE created_at IS NOT NULL)
+GROUP BY customer_id"""
+CUSTOMER_TOP_K_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY tickets DESC, customer_id) AS INT) AS rank, customer_id, tickets
+FROM (SELECT customer_id, count(*) AS tickets FROM {_S} GROUP BY customer_id)
+ORDER BY tickets DESC, customer_id LIMIT 20"""
+CUSTOMER_SUMMARY_SQL = f"""
+WITH s AS {_S},
+seg AS (SELECT customer_id, arg_min(customer_segment, (-n, customer_segment)) AS segment FROM
+        (SELECT customer_id, customer_segment, count(*) AS n FROM s
+         WHERE customer_segment IS NOT NULL GROUP BY ALL) GROUP BY customer_id),
+pl AS (SELECT customer_id, arg_min(sla_plan, (-n, sla_plan)) AS plan FROM
+       (SELECT customer_id, sla_plan, count(*) AS n FROM s WHERE sla_plan IS NOT NULL GROUP BY ALL)
+       GROUP BY customer_id)
+SELECT customer_id, count(*) AS tickets, min(created_at) AS first_created,
+       max(created_at) AS last_created, any_value(seg.segment) AS segment, any_value(pl.plan) AS plan,
+       CAST(sum(sla_breached) AS BIGINT) AS breached, avg(sentiment_score) AS avg_sentiment
+FROM s LEFT JOIN seg USING (customer_id) LEFT JOIN pl USING (customer_id)
+GROUP BY customer_id"""
+SLOWEST_TICKETS_SQL = f"""
+SELECT priority, CAST(rank AS INT) AS rank, ticket_id, resolution_time_hours FROM (
+  SELECT priority, ticket_id, resolution_time_hours,
+         row_number() OVER (PARTITION BY priority ORDER BY resolution_time_hours DESC, ticket_id) AS rank
+  FROM {_S} WHERE NOT isnan(resolution_time_hours)) WHERE rank <= 5"""
+HOUR_OF_WEEK_SQL = f"""
+SELECT CAST(isodow(created_at) AS INT) AS day_of_week, CAST(hour(created_at) AS INT) AS hour,
+       count(*) AS tickets
+FROM {_S} WHERE created_at IS NOT NULL GROUP BY ALL"""
+SENTIMENT_ROLLING_SQL = f"""
+WITH d AS (SELECT CAST(created_at AS DATE) AS created_date, count(*) AS n, sum(sentiment_score) AS s
+           FROM {_S} WHERE created_at IS NOT NULL GROUP BY ALL)
+SELECT a.created_date, CAST(sum(b.n) AS BIGINT) AS tickets_7d, sum(b.s) / sum(b.n) AS avg_sentiment_7d
+FROM d a JOIN d b ON b.created_date BETWEEN a.created_date - 6 AND a.created_date
+GROUP BY a.created_date"""
+MESSAGE_TEXT_PROFILE_SQL = f"""
+SELECT {duck_title('channel')} AS channel, count(*) AS tickets,
+       count(*) FILTER (WHERE initial_message IS NULL OR length(initial_message) = 0) AS empty,
+       avg(length(initial_message)) AS avg_chars, CAST(max(length(initial_message)) AS INT) AS max_chars,
+       count(*) FILTER (WHERE contains(initial_message, chr(10))) AS multiline
+FROM ({LATEST_RAW_SQL}) GROUP BY 1"""
+DAILY_TICKET_VOLUME_SQL = f"""
+SELECT CAST(created_at AS DATE) AS created_date, count(*) AS tickets,
+       CAST(sum(is_resolved) AS BIGINT) AS resolved, CAST(sum(sla_breached) AS BIGINT) AS breached
+FROM {_S} WHERE created_at IS NOT NULL GROUP BY 1"""
+MONTHLY_SLA_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, sla_plan, count(*) AS tickets,
+       CAST(sum(sla_breached) AS BIGINT) AS breached, sum(sla_breached) / count(*) AS breach_rate
+FROM {_S} WHERE created_at IS NOT NULL GROUP BY ALL"""
+BREACH_RATE_CUBE_SQL = f"""
+SELECT sla_plan, region, channel, CAST(grouping(sla_plan, region, channel) AS INT) AS grouping_level,
+       count(*) AS tickets, CAST(sum(sla_breached) AS BIGINT) AS breached
+FROM {_S} GROUP BY CUBE (sla_plan, region, channel)"""
+REOPEN_RATE_SQL = f"""
+SELECT product_area, count(*) AS tickets, count(*) FILTER (WHERE reopened = 1) AS reopened,
+       count(*) FILTER (WHERE reopened = 1) / count(*) AS reopen_rate
+FROM {_S} GROUP BY product_area"""
+APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = f"""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month,
+       CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers_est
+FROM {_S} WHERE created_at IS NOT NULL GROUP BY 1"""
+ARRIVAL_DELAY_SQL = f"""
+SELECT ticket_id, try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at, first_seen,
+       (epoch_us(first_seen) - epoch_us(try_strptime(created_at, '%Y-%m-%dT%H:%M:%S'))) / 3600000000.0
+         AS delay_hours
+FROM ({LATEST_RAW_SQL})"""
+DAILY_OPEN_BACKLOG_SQL = f"""
+WITH o AS (SELECT ticket_id, CAST(try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS DATE) AS opened
+           FROM ({LATEST_RAW_SQL})),
+c AS (SELECT t.ticket_id, CAST(min(a.event_time) AS DATE) AS closed
+      FROM tickets t JOIN uploads a USING (upload_id)
+      WHERE {duck_title('t.status')} IN ('Resolved', 'Closed') AND t.ticket_id IS NOT NULL
+      GROUP BY 1),
+sp AS (SELECT o.opened, c.closed FROM o LEFT JOIN c USING (ticket_id) WHERE o.opened IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(opened), max(opened), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM sp)
+SELECT day, count(sp.opened) AS open_tickets
+FROM days LEFT JOIN sp ON sp.opened <= days.day AND (sp.closed IS NULL OR sp.closed > days.day)
+GROUP BY day"""
+TICKET_VERSION_CHANGES_SQL = f"""
+WITH a AS (SELECT upload_id, min(event_time) AS event_time FROM uploads GROUP BY upload_id),
+pu AS (SELECT ticket_id, upload_id, any_value({duck_title('status')}) AS status
+       FROM tickets WHERE ticket_id IS NOT NULL GROUP BY ticket_id, upload_id),
+o AS (SELECT pu.*, lag(status) OVER w AS from_status, row_number() OVER w AS n
+      FROM pu LEFT JOIN a USING (upload_id)
+      WINDOW w AS (PARTITION BY ticket_id ORDER BY a.event_time IS NOT NULL, a.event_time, upload_id))
+SELECT from_status, status AS to_status, count(*) AS transitions FROM o WHERE n > 1 GROUP BY ALL"""
+CURRENT_FILES_PROCESSED_SQL = f"""
+WITH n AS (SELECT DISTINCT * FROM uploads WHERE starts_with(object_key, 'raw/')),
+l AS (SELECT object_key, arg_max(struct_pack(u := upload_id, e := event_name),
+                                 (sequencer, event_time, upload_id)) AS x
+      FROM n GROUP BY object_key)
+SELECT * FROM ({PROCESSED_ROWS_SQL})
+WHERE upload_id IN (SELECT x.u FROM l WHERE NOT starts_with(x.e, 'ObjectRemoved:'))"""
+TICKET_STATE_UPSERT_SQL = f"SELECT * EXCLUDE (first_seen, last_seen, n_versions) FROM {_S}"

@@ -13,7 +13,14 @@ from pyspark.sql import types as T
 from ticketflow.schema import export_type
 
 # CSV dialect of the exports: doubled quotes inside quoted fields, empty field means null.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Blanks around values are data, so the writer must not trim them (it does by default).
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def header_schema(spark: SparkSession, path: str, **options) -> T.StructType:
