@@ -53,7 +53,8 @@ def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     `rows` must carry the arrival-order columns of `with_arrival_order`. Only a flag per key is
     kept in state.
     """
-    out_schema = T.StructType([rows.schema[c] for c in columns])
+    # Rows come back from pandas, so every output column is declared nullable.
+    out_schema = T.StructType([T.StructField(c, rows.schema[c].dataType, True) for c in columns])
     return rows.groupBy(key).applyInPandasWithState(
         _first_row_emitter(columns),
         outputStructType=out_schema,
