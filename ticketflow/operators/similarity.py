@@ -52,10 +52,11 @@ def near_duplicate_pairs(
     Returns doc_a, doc_b, key and the exact similarity.
     """
     width = horizon_hours * _MICROS_PER_HOUR
+    # The term sets feed four branches below; a reliable checkpoint computes them once.
     base = term_sets(docs.where(F.col(ts).isNotNull()), terms).select(
         doc_id, key, ts, terms, "_n",
         F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long").alias("_bucket"),
-    )
+    ).checkpoint()
     prefixes = prefix_terms(base, doc_id, terms, threshold).join(
         base.select(doc_id, key, "_bucket"), doc_id
     )
