@@ -83,7 +83,8 @@ def agent_workload(spark: SparkSession, root: str) -> DataFrame:
 def repeat_contact_7d(spark: SparkSession, root: str) -> DataFrame:
     """Share of each customer's tickets opened within 168 hours after another of theirs."""
     s = state_of(spark, root).where(F.col("created_at").isNotNull())
-    s = s.select("customer_id", "ticket_id", "created_at")
+    # Both sides of the predecessor search read these three columns; compute them once.
+    s = s.select("customer_id", "ticket_id", "created_at").checkpoint()
     flagged = flag_recent_predecessor(s, "customer_id", "created_at", "ticket_id", 168, "repeat")
     out = flagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("tickets"),
