@@ -66,14 +66,21 @@ def ingest_stream(
     checkpoint_dir: str,
     rules: Rules = DOCUMENTED,
     schema: T.StructType | None = None,
+    file_id: Callable[[Column], Column] | None = None,
 ) -> StreamingQuery:
     """Process each new landing file once and append its processed rows to `out_dir`.
 
     Runs until the files present now are processed (`availableNow`), so it can be scheduled like a
     batch job; run it again later to pick up new files. The output folder belongs to the stream,
-    because its commit log would not survive a batch overwrite.
+    because its commit log would not survive a batch overwrite. When the schema has no
+    `upload_id` (a partition column of the landing folders), `file_id` derives it from each row's
+    file path; by default the file path itself identifies the file.
     """
-    rows = process_tickets(landing_csv_stream(spark, raw_dir, schema), rules)
+    source = landing_csv_stream(spark, raw_dir, schema)
+    if "upload_id" not in source.columns:
+        path = F.col("_metadata.file_path")
+        source = source.withColumn("upload_id", file_id(path) if file_id else path)
+    rows = process_tickets(source, rules)
     return (
         rows.select(*PROCESSED_COLUMNS)
         .writeStream.format("parquet")
