@@ -80,8 +80,10 @@ def latest_raw_tickets(
             F.max("event_time").alias("last_seen"),
             F.count_distinct("upload_id").alias("n_versions"),
         ]
-    # Rows of one upload may differ; a content hash breaks such ties the same way on every run.
-    order = F.struct(arrival_key(), F.xxhash64(*[F.col(c) for c in columns]).alias("h"))
+    # Rows of one upload may differ; a hash of the short columns breaks such ties the same way on
+    # every run without hashing the long message text.
+    short = [F.col(c) for c in columns if c not in LONG_TEXT_COLUMNS]
+    order = F.struct(arrival_key(), F.xxhash64(*short).alias("h"))
     out = latest_rows(rows, "ticket_id", order, columns, extra)
     return out.select(*columns, *[c for c in out.columns if c not in columns])
 
