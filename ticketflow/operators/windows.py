@@ -15,25 +15,35 @@ def flag_recent_predecessor(
     tiebreak: str,
     horizon_hours: int,
     out: str = "has_predecessor",
+    buckets_per_horizon: int = 7,
 ) -> DataFrame:
     """Flag rows whose key has another row at most `horizon_hours` earlier.
 
     A row at the same time counts as earlier when its `tiebreak` is smaller. Rows are split into
-    (key, time bucket) groups one horizon wide, so a key with many rows spreads over many buckets.
-    The predecessor of a row is the previous row in its bucket, or for the first row of a bucket,
-    the last row of the previous bucket; anything older is further than one horizon away.
+    (key, time bucket) groups, each 1/`buckets_per_horizon` of the horizon wide, so a key with many
+    rows, even in a burst, spreads over many tasks. The predecessor of a row is the previous row in
+    its bucket; for the first row of a bucket it is the latest row of the preceding
+    `buckets_per_horizon` buckets (anything older is more than one horizon away). Those latest
+    times are copied forward to the buckets they can serve, so no window spans a whole key.
     """
-    width = horizon_hours * _MICROS_PER_HOUR
+    horizon = horizon_hours * _MICROS_PER_HOUR
+    width = max(horizon // buckets_per_horizon, 1)
     micros = F.unix_micros(F.col(ts))
     rows = df.withColumn("_bucket", F.floor(micros / F.lit(width)).cast("long"))
-    last_of_bucket = rows.groupBy(key, "_bucket").agg(F.max(ts).alias("_prev_bucket_last"))
-    last_of_bucket = last_of_bucket.withColumn("_bucket", F.col("_bucket") + 1)
+    last = rows.groupBy(key, "_bucket").agg(F.max(ts).alias("_last"))
+    reach = F.sequence(F.lit(1), F.lit(buckets_per_horizon))
+    served = (
+        last.select(key, F.explode(reach).alias("_k"), "_bucket", "_last")
+        .withColumn("_bucket", F.col("_bucket") + F.col("_k"))
+        .groupBy(key, "_bucket")
+        .agg(F.max("_last").alias("_prev_bucket_last"))
+    )
     w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
     with_prev = rows.withColumn("_prev", F.lag(ts).over(w))
-    joined = with_prev.join(last_of_bucket, [key, "_bucket"], "left")
+    joined = with_prev.join(served, [key, "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     gap = micros - F.unix_micros(prev)
-    flag = F.coalesce(gap <= F.lit(width), F.lit(False))
+    flag = F.coalesce(gap <= F.lit(horizon), F.lit(False))
     return joined.withColumn(out, flag).drop("_bucket", "_prev", "_prev_bucket_last")
 
 
