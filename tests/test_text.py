@@ -92,3 +92,19 @@ def test_duplicate_groups_are_components(spark, folder):
     want = {v: (min(m), len(m)) for m in members.values() for v in m}
     got = {r.ticket_id: (r.group_id, r.group_size) for r in text.duplicate_ticket_groups(spark, folder).collect()}
     assert got == want
+
+
+def test_components_of_long_chain_and_separate_groups(spark):
+    from ticketflow.operators.similarity import connected_components
+
+    # A path of 200 vertices in shuffled order, plus a separate triangle.
+    order = list(range(200))
+    import random
+
+    random.Random(7).shuffle(order)
+    names = [f"v{n:04d}" for n in order]
+    edges = [(names[i], names[i + 1]) for i in range(len(names) - 1)] + [("x1", "x2"), ("x2", "x3"), ("x3", "x1")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.vertex: r.component for r in connected_components(spark, df).collect()}
+    assert {v: got[v] for v in names} == {v: min(names) for v in names}
+    assert {got["x1"], got["x2"], got["x3"]} == {"x1"}

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketflow.session import run_dir
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -105,24 +107,42 @@ def connected_components(
 ) -> DataFrame:
     """Label each vertex of an undirected graph with the smallest vertex of its component.
 
-    Min-label propagation: every round each vertex takes the smallest label among itself and its
-    neighbours, until no label changes. Each round's labels are checkpointed to the shared
-    checkpoint folder, so lineage stays short and a lost executor does not replay earlier rounds.
+    Every round each vertex takes the smallest label among itself and its neighbours, then jumps
+    to its label's own label. Labels always name a vertex of the same component, so they only
+    fall toward the component's minimum, and the jump halves long chains, so a path of n vertices
+    settles in about log n rounds rather than n. Each round's labels are written as a table in the
+    shared folder and read back: lineage stays short, a lost executor does not replay earlier
+    rounds, and size estimates come from the files rather than compounding across rounds.
     Returns (vertex, component).
     """
-    both = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
-        edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
-    ).distinct()
-    both = both.checkpoint()
-    labels = both.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    work = run_dir(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    both = written(
+        edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
+        .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
+        .distinct(),
+        "edges",
+    )
+    labels = written(both.select("v").distinct().withColumn("label", F.col("v")), "labels-0")
+    for n in range(1, max_rounds + 1):
         offers = both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "offer"), "u")
         best = offers.groupBy("v").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "v", "left").select(
+        spread = labels.join(best, "v", "left").select(
             "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+        )
+        parents = labels.select(F.col("v").alias("label"), F.col("label").alias("_grand"))
+        jumped = written(
+            spread.join(parents, "label", "left").select(
+                "v", F.least("label", F.coalesce("_grand", "label")).alias("label"), "_old"
+            ),
+            f"labels-{n}",
+        )
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if not changed:
             break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
