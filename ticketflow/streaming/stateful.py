@@ -97,9 +97,9 @@ def hourly_counts(first_seen: DataFrame) -> DataFrame:
 
 
 def row_digest(columns: Sequence[str]):
-    """SHA-256 of a row's canonical JSON; nulls are written out, NaN equals NaN."""
+    """SHA-256 (32 bytes) of a row's canonical JSON; nulls are written out, NaN equals NaN."""
     body = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-    return F.sha2(body, 256)
+    return F.unhex(F.sha2(body, 256))
 
 
 def dedupe_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
