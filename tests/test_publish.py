@@ -33,7 +33,7 @@ def test_failed_publish_keeps_previous_version(spark):
 
 
 def test_upsert_is_idempotent_and_resumes(spark, sf0001):
-    from ticketflow.plans.state import STATE_COLUMNS, current_state_path, upsert_files
+    from ticketflow.operators.keyed_table import STATE_COLUMNS, current_state_path, upsert_files
     from ticketflow.session import table
 
     tickets, uploads = table(spark, sf0001, "tickets"), table(spark, sf0001, "uploads")

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ticketflow.functions import blank, parse_exact_timestamp
 from ticketflow.operators.pipeline import process_tickets
@@ -162,10 +161,6 @@ def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def processed_schema(spark: SparkSession, root: str) -> T.StructType:
-    return processed_rows(spark, root).schema
-
-
 def parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Processed rows written with one folder per cleaned region, read back in processed order."""
     processed = processed_rows(spark, root)

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ticketflow.functions import parse_exact_timestamp
+from ticketflow.operators.keyed_table import upsert_files
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.operators.state import upload_arrivals
 from ticketflow.rules import DOCUMENTED, Rules
@@ -76,8 +78,6 @@ def breach_alerts(rows: DataFrame, uploads: DataFrame, rules: Rules = DOCUMENTED
 
 def first_seen_tickets(rows: DataFrame, uploads: DataFrame, rules: Rules = DOCUMENTED) -> DataFrame:
     """Each ticket once, with the parsed creation time of its first row in arrival order."""
-    from ticketflow.functions import parse_exact_timestamp
-
     parsed = rows.where(F.col("ticket_id").isNotNull()).select(
         "ticket_id",
         "upload_id",
@@ -138,8 +138,6 @@ def upsert_stream(
     Each batch is merged like a batch upsert: files already applied are skipped, so a batch
     replayed after a restart changes nothing, and later arrivals win regardless of batching.
     """
-    from ticketflow.plans.state import upsert_files
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_files(spark, state_dir, batch, uploads)
 
