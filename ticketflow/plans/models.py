@@ -2,7 +2,8 @@
 
 Every model trains on tickets whose id does not end in 0 or 1 and reports predictions for the
 held-out tickets that do, so its quality can be measured on tickets it never saw. Feature
-preparation and training are distributed MLlib stages; nothing is collected to the driver.
+preparation and training are distributed MLlib stages; only fitted model parameters (category
+indexes, coefficients, trees) reach the driver.
 """
 
 from __future__ import annotations
@@ -46,12 +47,15 @@ def held_out() -> Column:
 
 
 def _categorical_stages(columns) -> tuple[list, list[str]]:
-    stages, outputs = [], []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"_{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"_{c}_ix", outputCol=f"_{c}_oh", handleInvalid="keep"))
-        outputs.append(f"_{c}_oh")
-    return stages, outputs
+    """Index and one-hot encode categorical columns, all columns fitted in one pass each."""
+    cols = list(columns)
+    indexed = [f"_{c}_ix" for c in cols]
+    encoded = [f"_{c}_oh" for c in cols]
+    stages = [
+        StringIndexer(inputCols=cols, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+    ]
+    return stages, encoded
 
 
 def _fit_predict(df: DataFrame, stages: list) -> DataFrame:
@@ -72,9 +76,16 @@ def sentiment_labels() -> Column:
 
 def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predict the sentiment label from the first message: term TF-IDF + multinomial regression."""
-    s = state_of(spark, root, keep_text=True).select(
-        "ticket_id", sentiment_labels().alias("actual"), F.coalesce("initial_message", F.lit("")).alias("msg")
-    ).where(F.col("actual").isNotNull())
+    s = (
+        state_of(spark, root, keep_text=True)
+        .select(
+            "ticket_id",
+            sentiment_labels().alias("actual"),
+            F.coalesce("initial_message", F.lit("")).alias("msg"),
+        )
+        .where(F.col("actual").isNotNull())
+        .checkpoint()
+    )
     label = StringIndexer(inputCol="actual", outputCol="_label")
     stages = [
         label,
@@ -94,7 +105,15 @@ def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _creation_frame(spark: SparkSession, root: str) -> DataFrame:
-    return state_of(spark, root)
+    """Latest state with the columns the models use, checkpointed once to the shared folder.
+
+    Fitting makes several passes over its input (indexing, then the solver); reading the
+    checkpoint avoids recomputing the latest-state aggregation for each of them.
+    """
+    cols = [
+        "ticket_id", *CREATION_FEATURES, "status", "csat_score", "resolution_time_hours", "sla_breached",
+    ]
+    return state_of(spark, root).select(*cols).checkpoint()
 
 
 def csat_predictor(spark: SparkSession, root: str) -> DataFrame:

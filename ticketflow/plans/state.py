@@ -15,6 +15,7 @@ from ticketflow.operators.state import (
 )
 from ticketflow.operators.keyed_table import STATE_COLUMNS, upsert_files
 from ticketflow.operators.pipeline import process_tickets
+from ticketflow.operators.prefix import running_sum
 from ticketflow.operators.windows import flag_recent_predecessor, trailing_daily
 from ticketflow.plans.etl import use_utc
 from ticketflow.plans.reference_sql import (
@@ -291,11 +292,16 @@ def daily_open_backlog(spark: SparkSession, root: str) -> DataFrame:
     per_day = deltas.groupBy("day").agg(F.sum("d").alias("d"))
     bounds = opened.agg(F.min("opened").alias("lo"), F.max("opened").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A closing is only counted after its opening, so no closing falls before the first day.
-    return days.join(per_day, "day", "left").select(
-        "day", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint").alias("open_tickets")
+    daily = days.join(per_day, "day", "left").select(
+        F.lit(0).alias("_all"),
+        F.datediff("day", F.lit("1970-01-01")).alias("_n"),
+        "day",
+        F.coalesce("d", F.lit(0)).cast("long").alias("d"),
     )
+    # Chunked running sum: no window holds every day in one task.
+    running = running_sum(daily, "_all", "_n", "d", "open_tickets", chunk_size=64)
+    return running.select("day", F.col("open_tickets").cast("bigint").alias("open_tickets"))
 
 
 def ticket_version_changes(spark: SparkSession, root: str) -> DataFrame:
