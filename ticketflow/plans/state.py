@@ -205,6 +205,26 @@ def reopen_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("reopen_rate", F.col("reopened") / F.col("tickets"))
 
 
+def first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: resolved tickets, those resolved without being reopened, and their share."""
+    s = state_of(spark, root).where(F.col("is_resolved") == 1)
+    out = s.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("resolved"),
+        F.count_if(F.coalesce(F.col("reopened"), F.lit(0)) != 1).alias("first_contact"),
+    )
+    return out.withColumn("fcr_rate", F.col("first_contact") / F.col("resolved"))
+
+
+def csat_by_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Per resolution-speed band: tickets, surveyed tickets (CSAT 1..5) and their mean score."""
+    s = state_of(spark, root)
+    return s.groupBy("resolution_speed").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(_valid_csat()).alias("surveyed"),
+        F.avg(F.when(_valid_csat(), F.col("csat_score"))).alias("avg_csat"),
+    )
+
+
 def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of real resolution hours per plan (rank error 1e-4)."""
     s = state_of(spark, root)
@@ -466,3 +486,11 @@ l AS (SELECT object_key, arg_max(struct_pack(u := upload_id, e := event_name),
 SELECT * FROM ({PROCESSED_ROWS_SQL})
 WHERE upload_id IN (SELECT x.u FROM l WHERE NOT starts_with(x.e, 'ObjectRemoved:'))"""
 TICKET_STATE_UPSERT_SQL = f"SELECT * EXCLUDE (first_seen, last_seen, n_versions) FROM {_S}"
+FIRST_CONTACT_RESOLUTION_SQL = f"""
+SELECT channel, count(*) AS resolved, count(*) FILTER (WHERE coalesce(reopened, 0) <> 1) AS first_contact,
+       count(*) FILTER (WHERE coalesce(reopened, 0) <> 1) / count(*) AS fcr_rate
+FROM {_S} WHERE is_resolved = 1 GROUP BY channel"""
+CSAT_BY_SPEED_SQL = f"""
+SELECT resolution_speed, count(*) AS tickets, count(*) FILTER (WHERE csat_score BETWEEN 1 AND 5) AS surveyed,
+       avg(CASE WHEN csat_score BETWEEN 1 AND 5 THEN csat_score END) AS avg_csat
+FROM {_S} GROUP BY resolution_speed"""
