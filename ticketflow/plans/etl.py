@@ -41,7 +41,7 @@ def run_batch(
     rules: Rules = DOCUMENTED,
     table_name: str = PROCESSED_TABLE,
 ) -> DataFrame:
-    """Process `source`, replace the Parquet dataset at `out`, and register it for SQL."""
+    """Process `source`, write it as a Parquet dataset at `out` (a new folder), and register it."""
     write_parquet(process_tickets(source, rules), out)
     return register_table(spark, table_name, out, "parquet")
 
@@ -70,14 +70,15 @@ def run_snapshot(
     upload_ids: Sequence[int],
     out: str,
     rules: Rules = DOCUMENTED,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Process only the rows of the named files and replace the output with them.
+    """Process only the rows of the named files and write them to `out`.
 
     The file filter is pushed into the Parquet scan; an empty set yields an empty table with the
-    processed columns.
+    processed columns. `mode="overwrite"` replaces an earlier snapshot in `out`.
     """
     rows = source.where(F.col("upload_id").isin([int(u) for u in upload_ids]))
-    write_parquet(process_tickets(rows, rules), out)
+    write_parquet(process_tickets(rows, rules), out, mode=mode)
     return spark.read.parquet(out)
 
 
@@ -88,7 +89,8 @@ def snapshot_run(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "snapshot")
     run_snapshot(spark, tickets, [], out)
     ids = [r[0] for r in tickets.select("upload_id").distinct().orderBy("upload_id").limit(2).collect()]
-    return run_snapshot(spark, tickets, ids, out)
+    # The second run replaces the snapshot this job wrote a moment ago.
+    return run_snapshot(spark, tickets, ids, out, mode="overwrite")
 
 
 def landing_trigger(uploads: DataFrame, upload_id: int, prefix: str = "raw/") -> bool:
@@ -157,7 +159,8 @@ def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
         F.col("upload_id") == table(spark, root, "tickets").agg(F.min("upload_id")).first()[0]
     )
     write_parquet(first, out)
-    write_parquet(processed, out)
+    # The second write replaces the folder this job wrote a moment ago.
+    write_parquet(processed, out, mode="overwrite")
     return spark.read.parquet(out)
 
 

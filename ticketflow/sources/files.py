@@ -68,9 +68,12 @@ def write_parquet(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write a Parquet dataset; by default it replaces whatever the folder held.
+    """Write a Parquet dataset to a new folder.
+
+    An existing folder is never replaced unless the caller asks for it with `mode="overwrite"`
+    (the whole folder is then replaced), or adds to it with `mode="append"`.
 
     Timestamps are written as INT64 microseconds so their min/max statistics support pushed-down
     time filters. With `partition_by`, rows are first redistributed by the partition columns so each
