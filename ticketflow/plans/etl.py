@@ -17,7 +17,7 @@ from ticketflow.operators.publish import publish
 from ticketflow.plans.reference_sql import PROCESSED_ROWS_SQL
 from ticketflow.rules import DOCUMENTED, LITERAL, Rules
 from ticketflow.session import run_dir, table
-from ticketflow.sources.catalog import register_table
+from ticketflow.sources.catalog import drop_entry, register_table
 from ticketflow.sources.files import export_result, read_processed, read_result, write_parquet
 
 PROCESSED_TABLE = "processed_tickets"
@@ -128,7 +128,7 @@ def upload_triggered_snapshot(spark: SparkSession, root: str) -> DataFrame:
     uploads = table(spark, root, "uploads")
     name = "processed_tickets_snapshot"
     out = run_dir(spark, "published")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_entry(spark, name)
     other = uploads.where(~F.col("object_key").startswith("raw/")).agg(F.min("upload_id")).first()[0]
     if other is not None:
         snapshot_for_upload(spark, tickets, uploads, other, name, out)

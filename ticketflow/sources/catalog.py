@@ -15,10 +15,11 @@ def register_table(
 ) -> DataFrame:
     """Register (or re-register) an external table over `path` and return it.
 
-    Dropping an external table leaves its files alone. A partitioned table lists its partition
-    folders only after `recoverPartitions`.
+    Re-registering drops only the catalog entry: an external table's files stay where they are,
+    and a managed table of the same name, whose files a drop would delete, is refused. A
+    partitioned table lists its partition folders only after `recoverPartitions`.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_entry(spark, name)
     spark.catalog.createTable(name, path=path, source=fmt, **options)
     if partitioned:
         try:
@@ -29,6 +30,16 @@ def register_table(
     return spark.table(name)
 
 
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Remove a table's catalog entry, never its data: managed tables are refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = (spark.catalog.getTable(name).tableType or "").upper()
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def refresh_table(spark: SparkSession, name: str) -> DataFrame:
     """Drop cached file listings and metadata so new files, partitions and columns show."""
     spark.catalog.refreshTable(name)
