@@ -59,3 +59,14 @@ def test_heavy_customers_bounds(spark, folder):
     assert not (set(counts[counts < 0.005 * n].index) & set(got))
     for c, est in got.items():
         assert abs(est - counts[c]) <= 0.005 * n
+
+
+def test_arrival_delay_quantiles_rank_error(spark, folder):
+    d = state.arrival_delays(spark, folder).toPandas()
+    d = d[d["delay_hours"].notna()]
+    for r in state.approx_arrival_delay_quantiles(spark, folder).collect():
+        group = d[d["channel"].isna()] if r.channel is None else d[d["channel"] == r.channel]
+        vals = group["delay_hours"].to_numpy()
+        assert r.n == len(vals)
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            assert _within_rank(vals, v, q), (r.channel, q, v)
