@@ -16,7 +16,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,6 @@ from ticketflow.llm.common import written
 from ticketflow.session import table
 
 END = 0
-_CACHED_WORDS = 1 << 20
 _SHARD = 4096
 _QUERY_TERMS = 24
 _K1, _B = 1.2, 0.75
@@ -63,11 +61,9 @@ def _ranked_bytes(path: str) -> dict[bytes, int] | None:
 
 
 class _Encoder:
-    """Token ids of texts as little-endian 32-bit numbers, with the ids of frequent words kept.
+    """Token ids of texts, by the faster merger where the file allows it.
 
-    A byte-level tokenizer that splits before single spaces gives a text's words, each with the
-    space before it, the same ids alone as in the text. A text with other white space around a
-    space, or with a special token, is encoded as a whole.
+    Texts that spell out a special token go through the tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
@@ -75,41 +71,21 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes | None] = {}
-        ranks = _ranked_bytes(path)
-        self.word_ids = None
-        if ranks:
+        self.merge = None
+        if ranks := _ranked_bytes(path):
             import tiktoken
 
-            merger = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
-            self.word_ids = merger.encode_ordinary
-
-    def _learn(self, words: set[str]) -> None:
-        for word in words:
-            plain = word and not word[0].isspace() and not word[-1].isspace()
-            self.known[word] = array("I", self.word_ids(" " + word)).tobytes() if plain else None
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.word_ids is None:
-            return [np.frombuffer(self._whole(t), "<u4") for t in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        split = [t.split(" ") for t in texts]
-        self._learn(set(chain.from_iterable(split)).difference(self.known))
-        known, out = self.known, []
-        for text, words in zip(texts, split):
-            first = words[0]
-            if (first and first[-1].isspace()) or any(s in text for s in self.special):
-                code = self._whole(text)
-            else:
-                head = array("I", self.word_ids(first)).tobytes()
-                parts = [known.get(w) for w in words[1:]]
-                code = self._whole(text) if None in parts else head + b"".join(parts)
-            out.append(np.frombuffer(code, "<u4"))
-        return out
+            merger = tiktoken.Encoding("merger", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+            self.merge = merger.encode_ordinary
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, followed by the end mark."""
+        if self.merge is None or any(s in text for s in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.merge(text)
+        ids.append(END)
+        return np.frombuffer(array("I", ids), "<u4")
 
 
 def _sketch(ids: np.ndarray) -> int:
@@ -124,21 +100,18 @@ def tokenized(docs: DataFrame, tokenizer: str, window: int, doc_id: str = "doc_i
     """Per document: its token count, a checksum per whole window, and the ids of the remainder."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, row = _Encoder(tokenizer), TaskContext.get().partitionId() << 36
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                rows = []
-                for key, ids in zip(part["id"], encoder.encode([t or "" for t in part["text"]])):
-                    ids = np.append(ids, np.uint32(END))
-                    heads = [_crc(ids[i : i + window]) for i in range(0, len(ids) - window + 1, window)]
-                    rest = ids[len(heads) * window :]
-                    kind = "<u2" if len(rest) == 0 or rest.max() < 1 << 16 else "<u4"
-                    code = rest.astype(kind).tobytes()
-                    rows.append((key, row, len(ids), heads, kind == "<u4", code, _sketch(rest) if len(rest) else 0))
-                    row += 1
-                yield pd.DataFrame(rows, columns=["id", "row", "tokens", "heads", "wide", "rest", "sketch"])
+            rows = []
+            for key, text_ in zip(batch["id"], batch["text"]):
+                ids = encoder.encode(text_ or "")
+                heads = [_crc(ids[i : i + window]) for i in range(0, len(ids) - window + 1, window)]
+                rest = ids[len(heads) * window :]
+                wide = bool(len(rest)) and int(rest.max()) >= 1 << 16
+                code = rest.astype("<u4" if wide else "<u2").tobytes()
+                rows.append((key, row, len(ids), heads, wide, code, _sketch(rest) if len(rest) else 0))
+                row += 1
+            yield pd.DataFrame(rows, columns=["id", "row", "tokens", "heads", "wide", "rest", "sketch"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(
