@@ -11,6 +11,7 @@ from ticketflow.session import run_dir
 
 #: ASCII white space, the word separator of the cleaning and near-duplicate operators.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]++"
 
 
 def words_of(text: Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketflow.llm.common import free_name, let, words_of, written
+from ticketflow.llm.common import WORD, free_name, let, written
 from ticketflow.session import table
 
 _DOC = ["k1", "k2"]
@@ -34,7 +34,7 @@ def _lines_with_words(text: Column) -> Column:
     every = F.transform(
         F.split(text, "\n", -1),
         lambda line, i: F.struct(
-            i.alias("i"), F.size(words_of(line)).alias("w"), F.xxhash64(line).alias("h"), F.hash(line).alias("g")
+            i.alias("i"), F.regexp_count(line, F.lit(WORD)).alias("w"), F.xxhash64(line).alias("h"), F.hash(line).alias("g")
         ),
     )
     return F.filter(every, lambda x: x["w"] > 0)
@@ -133,7 +133,7 @@ def remove_repeated_lines(
 
     def kept(lines: Column) -> Column:
         places = F.filter(
-            F.transform(lines, lambda line, i: F.when(F.size(words_of(line)) > 0, i)), lambda i: i.isNotNull()
+            F.transform(lines, lambda line, i: F.when(F.btrim(line, F.lit(" \t\n\v\f\r")) != "", i)), lambda i: i.isNotNull()
         )
         drop = F.transform(F.col(gone), lambda p: F.get(places, p))
         stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drop)
