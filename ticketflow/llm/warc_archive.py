@@ -110,12 +110,14 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"),
         url_key(F.col("url")).alias("key"),
     ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    repeated = (
+    # Written first, so that its size is known: pages are only shuffled for it where it is large.
+    repeated = written(
         keyed.where(F.octet_length("html") >= least_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("_n"))
         .where("_n > 1 and original is not null")
-        .drop("_n")
+        .drop("_n"),
+        "repeated-payloads",
     )
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     ready = keyed.join(repeated, "digest", "left").select("key", "page_id", "url", "html", "original", revisit.alias("revisit"))
@@ -179,7 +181,9 @@ def read_archive(directory: DataFrame) -> DataFrame:
                 records = [parse_record(gzip.decompress(data[at - start : at - start + n])) for _, at, n in entries]
                 yield pd.DataFrame(records).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    blocks = directory.repartition("index_file", "index_offset")
+    # A row stands for megabytes of records, so small partitions must not be merged.
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = directory.repartition(tasks, "index_file", "index_offset")
     return blocks.mapInPandas(read, _RECORD)
 
 
