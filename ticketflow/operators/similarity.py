@@ -11,6 +11,8 @@ Jaccard similarity, and with the exact time gap.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,6 @@ def connected_components(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label each vertex of an undirected graph with the smallest vertex of its component.
 
@@ -128,7 +129,7 @@ def connected_components(
         "edges",
     )
     labels = written(both.select("v").distinct().withColumn("label", F.col("v")), "labels-0")
-    for n in range(1, max_rounds + 1):
+    for n in count(1):
         offers = both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "offer"), "u")
         best = offers.groupBy("v").agg(F.min("offer").alias("offer"))
         spread = labels.join(best, "v", "left").select(

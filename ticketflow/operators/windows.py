@@ -40,7 +40,10 @@ def flag_recent_predecessor(
     )
     w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
     with_prev = rows.withColumn("_prev", F.lag(ts).over(w))
-    joined = with_prev.join(served, [key, "_bucket"], "left")
+    # Rows without a key count as one key, in the windows and here.
+    served = served.withColumnsRenamed({key: "_served_key", "_bucket": "_served_bucket"})
+    same = F.col(key).eqNullSafe(F.col("_served_key")) & (F.col("_bucket") == F.col("_served_bucket"))
+    joined = with_prev.join(served, same, "left").drop("_served_key", "_served_bucket")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     gap = micros - F.unix_micros(prev)
     flag = F.coalesce(gap <= F.lit(horizon), F.lit(False))

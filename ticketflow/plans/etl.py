@@ -170,7 +170,8 @@ def parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "partitioned")
     write_parquet(processed, out, partition_by=["region"])
     back = spark.read.schema(processed.schema).parquet(out)
-    return back.select(*processed.columns)
+    # Cleaned regions are never null; an empty one has the folder name of null.
+    return back.withColumn("region", F.coalesce("region", F.lit(""))).select(*processed.columns)
 
 
 def scan_time_range(spark: SparkSession, root: str) -> DataFrame:

@@ -206,11 +206,12 @@ def reopen_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
-    """Per channel: resolved tickets, those resolved without being reopened, and their share."""
-    s = state_of(spark, root).where(F.col("is_resolved") == 1)
+    """Per channel: resolved tickets, those that no export shows as reopened, and their share."""
+    ever = table(spark, root, "tickets").groupBy("ticket_id").agg(F.max("reopened").alias("ever_reopened"))
+    s = state_of(spark, root).where(F.col("is_resolved") == 1).join(ever, "ticket_id", "left")
     out = s.groupBy("channel").agg(
         F.count(F.lit(1)).alias("resolved"),
-        F.count_if(F.coalesce(F.col("reopened"), F.lit(0)) != 1).alias("first_contact"),
+        F.count_if(F.coalesce(F.col("ever_reopened"), F.lit(0)) != 1).alias("first_contact"),
     )
     return out.withColumn("fcr_rate", F.col("first_contact") / F.col("resolved"))
 
@@ -487,9 +488,10 @@ SELECT * FROM ({PROCESSED_ROWS_SQL})
 WHERE upload_id IN (SELECT x.u FROM l WHERE NOT starts_with(x.e, 'ObjectRemoved:'))"""
 TICKET_STATE_UPSERT_SQL = f"SELECT * EXCLUDE (first_seen, last_seen, n_versions) FROM {_S}"
 FIRST_CONTACT_RESOLUTION_SQL = f"""
-SELECT channel, count(*) AS resolved, count(*) FILTER (WHERE coalesce(reopened, 0) <> 1) AS first_contact,
-       count(*) FILTER (WHERE coalesce(reopened, 0) <> 1) / count(*) AS fcr_rate
-FROM {_S} WHERE is_resolved = 1 GROUP BY channel"""
+SELECT channel, count(*) AS resolved, count(*) FILTER (WHERE coalesce(ever, 0) <> 1) AS first_contact,
+       count(*) FILTER (WHERE coalesce(ever, 0) <> 1) / count(*) AS fcr_rate
+FROM (SELECT * FROM {_S}) s LEFT JOIN (SELECT ticket_id, max(reopened) AS ever FROM tickets GROUP BY 1) e USING (ticket_id)
+WHERE is_resolved = 1 GROUP BY channel"""
 CSAT_BY_SPEED_SQL = f"""
 SELECT resolution_speed, count(*) AS tickets, count(*) FILTER (WHERE csat_score BETWEEN 1 AND 5) AS surveyed,
        avg(CASE WHEN csat_score BETWEEN 1 AND 5 THEN csat_score END) AS avg_csat

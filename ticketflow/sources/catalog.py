@@ -22,11 +22,7 @@ def register_table(
     drop_entry(spark, name)
     spark.catalog.createTable(name, path=path, source=fmt, **options)
     if partitioned:
-        try:
-            spark.catalog.recoverPartitions(name)
-        except Exception:
-            # Tables without declared partition columns have nothing to recover.
-            pass
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
@@ -41,8 +37,17 @@ def drop_entry(spark: SparkSession, name: str) -> None:
 
 
 def refresh_table(spark: SparkSession, name: str) -> DataFrame:
-    """Drop cached file listings and metadata so new files, partitions and columns show."""
+    """Make files, partitions and columns that were added after registration show."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if about.get("Provider", "").lower() == "parquet" and about.get("Location"):
+        stored = spark.read.option("mergeSchema", "true").parquet(about["Location"]).schema
+        known = {c.lower() for c in spark.table(name).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in stored if f.name.lower() not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
     return spark.table(name)
 
 

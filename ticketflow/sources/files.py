@@ -114,11 +114,15 @@ def read_processed(
     return df
 
 
+# Exported results tell null from empty text, and keep line breaks inside values.
+_RESULT_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N", "multiLine": "true"}
+
+
 def export_result(df: DataFrame, path: str) -> None:
     """Save a query result as CSV with a header; the folder must be new for each export."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_RESULT_OPTIONS).csv(path)
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported result back with its column types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).option("enforceSchema", "false").csv(path)
+    return spark.read.options(**_RESULT_OPTIONS).schema(schema).option("enforceSchema", "false").csv(path)
