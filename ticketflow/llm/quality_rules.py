@@ -159,7 +159,8 @@ def judge_documents(
     the same one; an existing column of a new name is replaced.
     """
     measured = free_name(docs, "_measured")
-    out = docs.withColumn(measured, _measures(F.coalesce(F.col(text), F.lit(""))))
+    # An explode of one element keeps later filters above it, where they would repeat the measuring.
+    out = docs.withColumn(measured, F.explode_outer(F.array(_measures(F.coalesce(F.col(text), F.lit(""))))))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lost_words", "clean_text")
     got = {n: F.col(measured)[n] for n in names}
     failed = (got["n_words"] < min_words) | (100 * got["n_repeat_words"] > max_repeat_percent * got["n_words"])
