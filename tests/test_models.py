@@ -22,7 +22,7 @@ def test_sentiment_classifier_beats_majority(spark, folder):
     assert len(out) > 0
     labels = {"Very_Negative", "Negative", "Neutral", "Positive", "Very_Positive"}
     assert set(out["predicted"]) <= labels
-    state = state_of(spark, folder, keep_text=True).select("ticket_id", "customer_sentiment").toPandas()
+    state = state_of(spark, folder, ["ticket_id", "customer_sentiment"]).toPandas()
     train = state[~state["ticket_id"].str.contains(r"[01]$", na=False)]
     canon = {l.lower(): l for l in labels}
     majority = train["customer_sentiment"].str.strip().str.lower().map(canon).dropna().mode()[0]

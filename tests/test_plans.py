@@ -32,3 +32,9 @@ def test_report_aggregates_partially_and_reads_few_columns(spark):
     assert "partial_count" in plan
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "initial_message" not in read and "customer_id" not in read
+
+
+def test_latest_state_reads_only_the_columns_of_the_report(spark):
+    plan = _plan(state.customer_top_k(spark, os.path.join(data_root(), "sf0.001")))
+    read = [x.split("\n")[0] for x in plan.split("ReadSchema: ")[1:]]
+    assert "struct<ticket_id:string,customer_id:string,upload_id:bigint>" in read

@@ -62,39 +62,43 @@ def near_duplicate_pairs(
         F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long").alias("_bucket"),
     ).checkpoint()
     prefixes = prefix_terms(base, doc_id, terms, threshold).join(
-        base.select(doc_id, key, "_bucket"), doc_id
+        base.select(doc_id, key, "_bucket", "_n", F.unix_micros(F.col(ts)).alias("_t")), doc_id
     )
     left = prefixes.select(
-        F.col(doc_id).alias("_a"), F.col(key).alias("_k"), "_term", F.col("_bucket").alias("_b")
+        F.col(doc_id).alias("_a"), F.col(key).alias("_k"), "_term", F.col("_bucket").alias("_b"), "_n", "_t"
     )
     # Each right-hand entry also probes the next bucket, so pairs in neighbouring buckets meet.
     right = prefixes.select(
         F.col(doc_id).alias("_c"),
         F.col(key).alias("_k"),
         "_term",
-        F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("_b"),
+        F.posexplode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("_next", "_b"),
+        F.col("_n").alias("_m"),
+        F.col("_t").alias("_u"),
     )
+    # Pairs of one bucket count from one side; sets too unlike in size cannot reach the threshold.
+    once = (F.col("_a") < F.col("_c")) | ((F.col("_next") == 1) & (F.col("_a") != F.col("_c")))
+    alike = F.least("_n", "_m") >= F.greatest("_n", "_m") * F.lit(threshold) - F.lit(1e-9)
+    close = F.abs(F.col("_t") - F.col("_u")) <= F.lit(width)
     cands = (
         left.join(right, ["_k", "_term", "_b"])
-        .where(F.col("_a") != F.col("_c"))
+        .where(once & alike & close)
         .select(
             F.least("_a", "_c").alias("doc_a"), F.greatest("_a", "_c").alias("doc_b"), F.col("_k").alias(key)
         )
         .distinct()
     )
     side_a = base.select(
-        F.col(doc_id).alias("doc_a"), F.col(ts).alias("_ta"), F.col(terms).alias("_sa"), F.col("_n").alias("_na")
+        F.col(doc_id).alias("doc_a"), F.col(terms).alias("_sa"), F.col("_n").alias("_na")
     )
     side_b = base.select(
-        F.col(doc_id).alias("doc_b"), F.col(ts).alias("_tb"), F.col(terms).alias("_sb"), F.col("_n").alias("_nb")
+        F.col(doc_id).alias("doc_b"), F.col(terms).alias("_sb"), F.col("_n").alias("_nb")
     )
     scored = cands.join(side_a, "doc_a").join(side_b, "doc_b")
-    gap = F.abs(F.unix_micros("_ta") - F.unix_micros("_tb"))
     common = F.size(F.array_intersect("_sa", "_sb"))
     jaccard = common / (F.col("_na") + F.col("_nb") - common)
     return (
-        scored.where(gap <= F.lit(width))
-        .withColumn("jaccard", jaccard.cast("double"))
+        scored.withColumn("jaccard", jaccard.cast("double"))
         .where(F.col("jaccard") >= F.lit(threshold))
         .select("doc_a", "doc_b", key, "jaccard")
     )

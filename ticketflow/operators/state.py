@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.rules import DOCUMENTED, Rules
-from ticketflow.schema import LONG_TEXT_COLUMNS, TICKET_COLUMNS
+from ticketflow.schema import LONG_TEXT_COLUMNS, PROCESSED_COLUMNS, TICKET_COLUMNS, TICKETS_SCHEMA
+
+#: The export columns that each derived column is computed from.
+_SOURCES = {
+    "is_resolved": ("status",),
+    "sla_breached": ("sla_plan", "resolution_time_hours"),
+    "sentiment_score": ("customer_sentiment",),
+    "csat_bucket": ("csat_score",),
+    "resolution_speed": ("resolution_time_hours",),
+}
 
 
 def upload_arrivals(uploads: DataFrame) -> DataFrame:
@@ -64,15 +73,16 @@ def latest_rows(
 def latest_raw_tickets(
     tickets: DataFrame,
     uploads: DataFrame,
-    keep_text: bool = False,
+    columns: Sequence[str] | None = None,
     with_seen: bool = False,
 ) -> DataFrame:
-    """The latest raw row of each non-null ticket_id, in ticket column order.
+    """The latest raw row of each non-null ticket_id.
 
-    With `with_seen`, also first_seen / last_seen (earliest and latest notification time of uploads
-    holding the ticket) and n_versions (distinct uploads holding it).
+    `columns` names the ticket columns to keep, by default all but the long texts; the others are
+    never read. With `with_seen`, also first_seen / last_seen (earliest and latest notification time
+    of uploads holding the ticket) and n_versions (distinct uploads holding it).
     """
-    columns = [c for c in TICKET_COLUMNS if keep_text or c not in LONG_TEXT_COLUMNS]
+    columns = list(columns or (c for c in TICKET_COLUMNS if c not in LONG_TEXT_COLUMNS))
     rows = with_arrival(tickets.where(F.col("ticket_id").isNotNull()), uploads)
     extra = []
     if with_seen:
@@ -81,10 +91,9 @@ def latest_raw_tickets(
             F.max("event_time").alias("last_seen"),
             F.count_distinct("upload_id").alias("n_versions"),
         ]
-    # Rows of one upload may differ; a hash of the short columns breaks such ties the same way on
-    # every run without hashing the long message text.
-    short = [F.col(c) for c in columns if c not in LONG_TEXT_COLUMNS]
-    order = F.struct(arrival_key(), F.xxhash64(*short).alias("h"))
+    # Rows of one upload may differ; a hash of the kept columns breaks such ties the same way on
+    # every run.
+    order = F.struct(arrival_key(), F.xxhash64(*columns).alias("h"))
     out = latest_rows(rows, "ticket_id", order, columns, extra)
     return out.select(*columns, *[c for c in out.columns if c not in columns])
 
@@ -94,20 +103,22 @@ def current_ticket_state(
     uploads: DataFrame,
     rules: Rules = DOCUMENTED,
     with_seen: bool = True,
-    keep_text: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Latest state per ticket, processed by the pipeline rules.
 
-    Processing runs after the reduction, on one row per ticket instead of every export.
+    Processing runs after the reduction, on one row per ticket instead of every export. `columns`
+    names the processed columns to return, long texts included; only the export columns that they
+    are computed from are read and shuffled.
     """
-    latest = latest_raw_tickets(tickets, uploads, keep_text=keep_text, with_seen=with_seen)
-    processed = process_tickets(latest, rules) if not keep_text else _process_keep_text(latest, rules)
+    wanted = list(columns or (c for c in PROCESSED_COLUMNS if c not in rules.drop_columns))
+    needed = {source for c in wanted for source in _SOURCES.get(c, (c,))}
+    latest = latest_raw_tickets(tickets, uploads, [c for c in TICKET_COLUMNS if c in needed], with_seen)
+    # The rules name every column; those that nobody wants are constants, which the optimizer drops.
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in TICKETS_SCHEMA if f.name not in latest.columns}
+    processed = process_tickets(latest.withColumns(absent), replace(rules, drop_columns=()))
     seen = [c for c in ("first_seen", "last_seen", "n_versions") if c in latest.columns]
-    return processed.select(*[c for c in processed.columns if c not in seen], *seen)
-
-
-def _process_keep_text(df: DataFrame, rules: Rules) -> DataFrame:
-    return process_tickets(df, replace(rules, drop_columns=()))
+    return processed.select(*wanted, *seen)
 
 
 def merge_latest(

@@ -77,7 +77,7 @@ def sentiment_labels() -> Column:
 def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predict the sentiment label from the first message: term TF-IDF + multinomial regression."""
     s = (
-        state_of(spark, root, keep_text=True)
+        state_of(spark, root, ["ticket_id", "customer_sentiment", "initial_message"])
         .select(
             "ticket_id",
             sentiment_labels().alias("actual"),
@@ -113,7 +113,7 @@ def _creation_frame(spark: SparkSession, root: str) -> DataFrame:
     cols = [
         "ticket_id", *CREATION_FEATURES, "status", "csat_score", "resolution_time_hours", "sla_breached",
     ]
-    return state_of(spark, root).select(*cols).checkpoint()
+    return state_of(spark, root, cols).checkpoint()
 
 
 def csat_predictor(spark: SparkSession, root: str) -> DataFrame:

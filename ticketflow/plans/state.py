@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ticketflow.operators.state import (
 from ticketflow.operators.keyed_table import STATE_COLUMNS, upsert_files
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.operators.prefix import running_sum
+from ticketflow.operators.publish import publish
 from ticketflow.operators.windows import flag_recent_predecessor, trailing_daily
 from ticketflow.plans.etl import use_utc
 from ticketflow.plans.reference_sql import (
@@ -31,13 +34,13 @@ from ticketflow.sources.landing import key_versions
 _MICROS_PER_HOUR = 3_600_000_000.0
 
 
-def state_of(spark: SparkSession, root: str, with_seen: bool = False, keep_text: bool = False) -> DataFrame:
+def state_of(
+    spark: SparkSession, root: str, columns: Sequence[str] | None = None, with_seen: bool = False
+) -> DataFrame:
+    """The latest state of each ticket; only what the named `columns` need is read."""
     use_utc(spark)
     return build_state(
-        table(spark, root, "tickets"),
-        table(spark, root, "uploads"),
-        with_seen=with_seen,
-        keep_text=keep_text,
+        table(spark, root, "tickets"), table(spark, root, "uploads"), with_seen=with_seen, columns=columns
     )
 
 
@@ -52,7 +55,7 @@ def _valid_csat() -> F.Column:
 
 def nps_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Net promoter style score per channel from surveyed CSAT scores (1..5)."""
-    s = state_of(spark, root)
+    s = state_of(spark, root, ["channel", "csat_score"])
     csat = F.col("csat_score")
     out = s.groupBy("channel").agg(
         F.count_if(_valid_csat()).alias("surveyed"),
@@ -67,7 +70,7 @@ def nps_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agent_workload(spark: SparkSession, root: str) -> DataFrame:
-    s = state_of(spark, root).where(F.col("assigned_agent").isNotNull())
+    s = state_of(spark, root, ["assigned_agent", "is_resolved", "sla_breached", "csat_score"]).where(F.col("assigned_agent").isNotNull())
     return s.groupBy("assigned_agent").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum("is_resolved").cast("bigint").alias("resolved"),
@@ -78,9 +81,9 @@ def agent_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_contact_7d(spark: SparkSession, root: str) -> DataFrame:
     """Share of each customer's tickets opened within 168 hours after another of theirs."""
-    s = state_of(spark, root).where(F.col("created_at").isNotNull())
+    s = state_of(spark, root, ["customer_id", "ticket_id", "created_at"]).where(F.col("created_at").isNotNull())
     # Both sides of the predecessor search read these three columns; compute them once.
-    s = s.select("customer_id", "ticket_id", "created_at").checkpoint()
+    s = s.checkpoint()
     flagged = flag_recent_predecessor(s, "customer_id", "created_at", "ticket_id", 168, "repeat")
     out = flagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -94,7 +97,7 @@ def customer_top_k(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
     `orderBy().limit()` plans as a per-partition top-k merged once, never a full sort.
     """
-    s = state_of(spark, root)
+    s = state_of(spark, root, ["customer_id"])
     counts = s.groupBy("customer_id").agg(F.count(F.lit(1)).alias("tickets"))
     top = counts.orderBy(F.col("tickets").desc(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("tickets").desc(), F.col("customer_id").asc())
@@ -103,7 +106,7 @@ def customer_top_k(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer ticket count, activity span, most frequent segment and plan, breaches, sentiment."""
-    s = state_of(spark, root)
+    s = state_of(spark, root, ["customer_id", "created_at", "customer_segment", "sla_plan", "sla_breached", "sentiment_score"])
     return s.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.min("created_at").alias("first_created"),
@@ -121,7 +124,7 @@ def slowest_tickets_per_priority(spark: SparkSession, root: str, k: int = 5) ->
     The rank filter becomes a partial per-group limit applied before the shuffle, so each task
     sends at most k rows per priority.
     """
-    s = state_of(spark, root).where(~F.isnan("resolution_time_hours"))
+    s = state_of(spark, root, ["priority", "ticket_id", "resolution_time_hours"]).where(~F.isnan("resolution_time_hours"))
     w = Window.partitionBy("priority").orderBy(
         F.col("resolution_time_hours").desc(), F.col("ticket_id").asc()
     )
@@ -134,7 +137,7 @@ def slowest_tickets_per_priority(spark: SparkSession, root: str, k: int = 5) ->
 
 
 def hour_of_week_load(spark: SparkSession, root: str) -> DataFrame:
-    s = state_of(spark, root).where(F.col("created_at").isNotNull())
+    s = state_of(spark, root, ["created_at"]).where(F.col("created_at").isNotNull())
     return s.groupBy(
         (F.weekday("created_at") + 1).cast("int").alias("day_of_week"),
         F.hour("created_at").cast("int").alias("hour"),
@@ -143,7 +146,7 @@ def hour_of_week_load(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
     """Tickets and mean sentiment over the seven creation dates ending on each active date."""
-    s = state_of(spark, root).where(F.col("created_at").isNotNull())
+    s = state_of(spark, root, ["created_at", "sentiment_score"]).where(F.col("created_at").isNotNull())
     daily = s.groupBy(F.to_date("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("sentiment_score").cast("bigint").alias("score")
     )
@@ -156,7 +159,7 @@ def sentiment_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_text_profile(spark: SparkSession, root: str) -> DataFrame:
-    s = state_of(spark, root, keep_text=True)
+    s = state_of(spark, root, ["channel", "initial_message"])
     msg = F.col("initial_message")
     chars = F.char_length(msg)
     return s.groupBy("channel").agg(
@@ -169,7 +172,7 @@ def message_text_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_ticket_volume(spark: SparkSession, root: str) -> DataFrame:
-    s = state_of(spark, root).where(F.col("created_at").isNotNull())
+    s = state_of(spark, root, ["created_at", "is_resolved", "sla_breached"]).where(F.col("created_at").isNotNull())
     return s.groupBy(F.to_date("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum("is_resolved").cast("bigint").alias("resolved"),
@@ -178,7 +181,7 @@ def daily_ticket_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sla_trend(spark: SparkSession, root: str) -> DataFrame:
-    s = state_of(spark, root).where(F.col("created_at").isNotNull())
+    s = state_of(spark, root, ["created_at", "sla_plan", "sla_breached"]).where(F.col("created_at").isNotNull())
     out = s.groupBy(F.trunc(F.to_date("created_at"), "month").alias("month"), "sla_plan").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum("sla_breached").cast("bigint").alias("breached"),
@@ -188,16 +191,20 @@ def monthly_sla_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def breach_rate_cube(spark: SparkSession, root: str) -> DataFrame:
     """Tickets and breaches for all eight groupings of plan, region and channel."""
-    s = state_of(spark, root)
-    return s.cube("sla_plan", "region", "channel").agg(
+    s = state_of(spark, root, ["sla_plan", "region", "channel", "sla_breached"])
+    # The cube copies each row eight times, so it gets counts instead of tickets.
+    counts = s.groupBy("sla_plan", "region", "channel").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sla_breached").alias("late")
+    )
+    return counts.cube("sla_plan", "region", "channel").agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("tickets"),
-        F.sum("sla_breached").cast("bigint").alias("breached"),
+        F.sum("n").cast("bigint").alias("tickets"),
+        F.sum("late").cast("bigint").alias("breached"),
     )
 
 
 def reopen_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
-    s = state_of(spark, root)
+    s = state_of(spark, root, ["product_area", "reopened"])
     out = s.groupBy("product_area").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("reopened") == 1).alias("reopened"),
@@ -208,7 +215,7 @@ def reopen_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
 def first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: resolved tickets, those that no export shows as reopened, and their share."""
     ever = table(spark, root, "tickets").groupBy("ticket_id").agg(F.max("reopened").alias("ever_reopened"))
-    s = state_of(spark, root).where(F.col("is_resolved") == 1).join(ever, "ticket_id", "left")
+    s = state_of(spark, root, ["ticket_id", "channel", "is_resolved"]).where(F.col("is_resolved") == 1).join(ever, "ticket_id", "left")
     out = s.groupBy("channel").agg(
         F.count(F.lit(1)).alias("resolved"),
         F.count_if(F.coalesce(F.col("ever_reopened"), F.lit(0)) != 1).alias("first_contact"),
@@ -218,7 +225,7 @@ def first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def csat_by_speed(spark: SparkSession, root: str) -> DataFrame:
     """Per resolution-speed band: tickets, surveyed tickets (CSAT 1..5) and their mean score."""
-    s = state_of(spark, root)
+    s = state_of(spark, root, ["resolution_speed", "csat_score"])
     return s.groupBy("resolution_speed").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(_valid_csat()).alias("surveyed"),
@@ -228,7 +235,7 @@ def csat_by_speed(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of real resolution hours per plan (rank error 1e-4)."""
-    s = state_of(spark, root)
+    s = state_of(spark, root, ["sla_plan", "resolution_time_hours"])
     h = F.col("resolution_time_hours")
     s = s.where((h > 0) & ~F.isnan(h))
     q = F.percentile_approx(h, [0.5, 0.9, 0.99], 10000)
@@ -240,7 +247,7 @@ def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers per creation month, by HyperLogLog++ with 1% relative standard error."""
-    s = state_of(spark, root).where(F.col("created_at").isNotNull())
+    s = state_of(spark, root, ["created_at", "customer_id"]).where(F.col("created_at").isNotNull())
     return s.groupBy(F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
         F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_est")
     )
@@ -250,7 +257,7 @@ def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
     """Per ticket: parsed creation time of its latest row, first notification time, delay in hours."""
     use_utc(spark)
     latest = latest_raw_tickets(
-        table(spark, root, "tickets"), table(spark, root, "uploads"), with_seen=True
+        table(spark, root, "tickets"), table(spark, root, "uploads"), ["created_at", "channel"], with_seen=True
     )
     created = parse_exact_timestamp(F.col("created_at"), DOCUMENTED.timestamp_format)
     out = latest.select(
@@ -284,7 +291,7 @@ def daily_open_backlog(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     tickets = table(spark, root, "tickets").where(F.col("ticket_id").isNotNull())
     uploads = table(spark, root, "uploads")
-    latest = latest_raw_tickets(tickets, uploads)
+    latest = latest_raw_tickets(tickets, uploads, ["created_at"])
     opened = latest.select(
         "ticket_id",
         F.to_date(parse_exact_timestamp(F.col("created_at"), DOCUMENTED.timestamp_format)).alias("opened"),
@@ -346,14 +353,18 @@ def ticket_version_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_files_processed(spark: SparkSession, root: str) -> DataFrame:
-    """Processed rows of files that are still their key's current version."""
+    """Publish the processed rows of files that are still their key's current version.
+
+    The table `current_tickets` moves to a new version without the rows of replaced or deleted files.
+    """
     use_utc(spark)
     current = key_versions(table(spark, root, "uploads")).where(
         F.col("current_upload_id").isNotNull()
     ).select(F.col("current_upload_id").alias("upload_id"))
     tickets = table(spark, root, "tickets")
     rows = tickets.join(current, "upload_id", "left_semi").select(*tickets.columns)
-    return process_tickets(rows)
+    published = publish(process_tickets(rows), "current_tickets", run_dir(spark, "current-tickets"))
+    return spark.read.parquet(published.path)
 
 
 def ticket_state_upsert(spark: SparkSession, root: str) -> DataFrame:
