@@ -32,10 +32,10 @@ def upsert_files(
     """Merge the files in `rows` into the keyed ticket table under `state_dir`.
 
     Files already listed in the applied-files log are skipped, so re-running after a stop only
-    applies what is new. Each merge writes a new version folder, then commits it by appending to
-    the version log; readers follow the log, so a crash before the commit leaves the previous
-    version current, and merging again is harmless because the winner depends only on the order
-    key. Returns the path of the current version.
+    applies what is new, and writes nothing when there is none. Each merge writes a new version
+    folder, then commits it by appending to the version log; readers follow the log, so a crash
+    before the commit leaves the previous version current, and merging again is harmless because
+    the winner depends only on the order key. Returns the path of the current version.
     """
     log = _read_or_none(spark, f"{state_dir}/applied")
     commits = _read_or_none(spark, f"{state_dir}/commits")
@@ -43,6 +43,8 @@ def upsert_files(
     pending = rows.where(F.col("ticket_id").isNotNull())
     if log is not None:
         pending = pending.join(log, "upload_id", "left_anti")
+    if current_path and pending.isEmpty():
+        return current_path
     processed = process_tickets(pending).join(upload_arrivals(uploads), "upload_id", "left")
     columns = STATE_COLUMNS + ["event_time"]
     current = spark.read.parquet(current_path) if current_path else None
