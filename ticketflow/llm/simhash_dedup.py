@@ -112,14 +112,17 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, size: int = 3, max_distance: int = 2) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id, once."""
+    """One document of each near-duplicate group: that with the smallest id, once.
+
+    Rows that share an id, or have none, are told apart by their text, and each such text stays.
+    """
     component = free_name(docs, "_component")
     groups = near_duplicate_groups(docs, size=size, max_distance=max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("component_id").alias(component)
     )
     kept = docs.join(firsts.distinct(), docs["doc_id"].eqNullSafe(F.col(component)), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
