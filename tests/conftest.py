@@ -60,7 +60,7 @@ def duck_views(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("tickets", "uploads", "landing_lines", "sla_plans", "sentiment_scale", "events"):
+    for name in ("tickets", "uploads", "landing_lines", "ticket_messages", "sla_plans", "sentiment_scale", "events"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -94,6 +94,17 @@ LANDING_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Messages sent on tickets after their opening message: times and kinds, no text.
+TICKET_MESSAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType(), True),
+        T.StructField("ticket_id", T.StringType(), True),
+        T.StructField("sent_at", T.TimestampType(), True),
+        T.StructField("kind", T.StringType(), True),
+        T.StructField("agent", T.StringType(), True),
+    ]
+)
+
 TICKET_COLUMNS: tuple[str, ...] = tuple(TICKETS_SCHEMA.fieldNames())
 
 # Columns of the processed table: ticket columns minus long text, then derived ones.

@@ -6,12 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.schema import LANDING_LINES_SCHEMA, TICKETS_SCHEMA, UPLOADS_SCHEMA
+from ticketflow.schema import LANDING_LINES_SCHEMA, TICKET_MESSAGES_SCHEMA, TICKETS_SCHEMA, UPLOADS_SCHEMA
 
 _DECLARED = {
     "tickets": TICKETS_SCHEMA,
     "uploads": UPLOADS_SCHEMA,
     "landing_lines": LANDING_LINES_SCHEMA,
+    "ticket_messages": TICKET_MESSAGES_SCHEMA,
 }
 
 
