@@ -97,9 +97,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             named = named.withColumn("stop", F.col("start") + F.col("m")).join(last, [*_DOC, "stop"])
         place = F.struct("id", *_DOC, "start")
         interval = named.groupBy("m", "a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        found.append(
-            named.join(interval.where("first != last"), ["m", "a", "b"]).where(place > F.col("first")).select(*_DOC, "start", "m")
-        )
+        # With a key that the grouping lacks, the join has shuffles of its own, which can be split
+        # where one run has very many copies.
+        split = F.xxhash64("m", "a", "b").alias("split")
+        copies = named.select("*", split).join(interval.where("first != last").select("*", split), ["m", "a", "b", "split"])
+        found.append(copies.where(place > F.col("first")).select(*_DOC, "start", "m"))
         if 2 * depth <= deepest:
             ahead = suffixes.select(*_DOC, (F.col("pos") - depth).alias("pos"), F.col("rank").alias("next"))
             pairs = suffixes.join(ahead, [*_DOC, "pos"])
