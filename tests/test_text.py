@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -108,3 +109,21 @@ def test_components_of_long_chain_and_separate_groups(spark):
     got = {r.vertex: r.component for r in connected_components(spark, df).collect()}
     assert {v: got[v] for v in names} == {v: min(names) for v in names}
     assert {got["x1"], got["x2"], got["x3"]} == {"x1"}
+
+
+def test_groups_of_repeated_messages(spark):
+    """Links between few representatives connect the same tickets as all pairs do."""
+    pick = random.Random(11)
+    start = dt.datetime(2025, 1, 1)
+    words = [f"w{i}" for i in range(12)]
+    made = []
+    for i in range(300):
+        terms = words[: pick.choice([9, 10, 11, 12])] if pick.random() < 0.7 else [pick.choice("abc")]
+        made.append((f"T{i:03}", f"C{i % 4}", start + dt.timedelta(hours=pick.randrange(9000)), terms))
+    frame = spark.createDataFrame(made, "ticket_id string, customer_id string, created_at timestamp, terms array<string>")
+    few = text.duplicate_groups(spark, text.duplicate_links(frame))
+    pairs = text.duplicate_groups(spark, text.near_duplicates(frame))
+    assert sorted(few.collect()) == sorted(pairs.collect()) and few.count() > 100
+    same = frame.limit(1).selectExpr("explode(sequence(1, 3000)) AS i", "customer_id", "created_at", "terms")
+    same = same.selectExpr("concat('S', i) AS ticket_id", "customer_id", "created_at", "terms")
+    assert text.duplicate_links(same).count() <= 3000
