@@ -170,6 +170,51 @@ def test_licences(docs, nothing):
     assert license_scan.scan_licences(nothing).count() == 0
 
 
+def spellings(pattern):
+    """Texts that a pattern matches: every alternative and option, and one character of each range."""
+    texts = [""]
+    for kind, value in pattern:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            more = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value]
+        elif kind == "MAX_REPEAT":
+            more = ["", *spellings(value[2])]
+        elif kind == "BRANCH":
+            more = [t for branch in value[1] for t in spellings(branch)]
+        elif kind == "SUBPATTERN":
+            more = spellings(value[3])
+        else:
+            assert kind == "ASSERT"
+            more = [""]
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_licence_rule_finds_all_its_spellings():
+    for rule in license_scan.rules():
+        texts = spellings(re._parser.parse(rule.pattern.pattern.decode()))
+        for text in texts[:: max(len(texts) // 50, 1)] + texts[-1:]:
+            assert rule.label in license_scan.scan_text(text)["labels"].split(","), text
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+        ("Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivatives", "cc-by-nc-nd"),
+        ("GPL license", "gpl"),
+        ("licensed under the LGPL", "lgpl"),
+        ("https://joinup.ec.europa.eu/eupl", "eupl"),
+        ("placed in the public -- domain", "public-domain"),
+    ],
+)
+def test_licence_spellings(text, label):
+    assert label in license_scan.scan_text(text)["labels"].split(",")
+
+
 def test_mixing_reaches_its_targets(spark, nothing):
     made = [(i, "a b c d", "big" if i < 900 else "mid" if i < 1000 else None) for i in range(1040)]
     frame = spark.createDataFrame(made, "doc_id long, text string, source string")

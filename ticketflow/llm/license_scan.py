@@ -70,6 +70,43 @@ LICENCES = {
     ),
 }
 
+#: By label, beginnings of words that stand in every match of the title, whichever way it is spelled.
+TITLE_KEYWORDS = {
+    "agpl": "gnu affero",
+    "gpl": "gnu general public",
+    "lgpl": "gnu general public",
+    "gfdl": "gnu free documentation",
+    "apache": "apache licen",
+    "mit": "licen",
+    "bsd": "bsd licen",
+    "isc": "isc licen",
+    "mpl": "mozilla public",
+    "epl": "eclipse public",
+    "eupl": "european union public",
+    "cddl": "common development distribution",
+    "artistic": "artistic licen",
+    "zlib": "zlib licen",
+    "boost": "boost software",
+    "unlicense": "unlicense",
+    "wtfpl": "fuck public",
+    "psf": "python software foundation",
+    "postgresql": "postgresql licen",
+    "openssl": "openssl licen",
+    "ofl": "open font licen",
+    "ms-pl": "microsoft public",
+    "ms-rl": "microsoft reciprocal",
+    "odbl": "open database licen",
+    "odc-by": "open data commons attribution",
+    "pddl": "public domain dedication",
+    "cc0": "creative commons zero",
+    "cc-by": "creative commons attribution",
+    "cc-by-sa": "creative commons attribution share",
+    "cc-by-nd": "creative commons attribution no",
+    "cc-by-nc": "creative commons attribution non",
+    "cc-by-nc-sa": "creative commons attribution non share",
+    "cc-by-nc-nd": "creative commons attribution non no",
+}
+
 #: Sentences that state a licence without its name.
 NOTICES = {
     "mit": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -80,12 +117,22 @@ NOTICES = {
     "proprietary": r"all rights reserved",
 }
 
+#: The same for the notices.
+NOTICE_KEYWORDS = {
+    "mit": "permission hereby granted",
+    "bsd": "redistribution permitted",
+    "isc": "permission purpose fee",
+    "gpl": "gnu general public",
+    "public-domain": "public domain",
+    "proprietary": "rights reserved",
+}
+
 _VERSION = r"(?: (?:version |v)?[1-4](?: [0-9])?)?"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: `pattern` over the words of a text, tried only if all `keywords` stand in it."""
+    """A signature: `pattern` over the words of a text, tried only if each of `keywords` begins a word of it."""
 
     label: str
     priority: int
@@ -94,59 +141,47 @@ class Rule:
     score: float
 
 
-def _keywords(pattern: str) -> tuple[str, ...]:
-    """The whole words that every match of a pattern holds."""
-    fixed = re.sub(r"\[[^]]*\]\S*|\S*\[[^]]*\]", " ", pattern)
-    while re.search(r"\([^()]*\)", fixed):
-        fixed = re.sub(r"\S*\([^()]*\)\??\S*", " ", fixed)
-    return tuple(w for w in fixed.split() if re.fullmatch(r"[a-z0-9]+", w))
-
-
 @cache
 def rules() -> tuple[Rule, ...]:
     """All signatures, highest priority first: six per licence, and the notices."""
     made = []
 
-    def add(label: str, priority: int, pattern: str, score: float) -> None:
+    def add(label: str, priority: int, pattern: str, keywords: str, score: float) -> None:
         code = re.compile(rf"(?<= )(?:{pattern})(?= )".encode())
-        made.append(Rule(label, priority, code, _keywords(pattern), score))
+        made.append(Rule(label, priority, code, tuple(keywords.split()), score))
 
     for label, (title, short, link) in LICENCES.items():
-        add(label, 6, rf"spdx license identifier {short}{_VERSION}(?: only| or later)?", 1.0)
-        add(label, 5, rf"(?:https? )?(?:www )?{link}{_VERSION}", 0.95)
-        add(label, 4, rf"(?:licen[sc]ed|released|distributed|available) under (?:the |an? )?(?:terms of the )?{title}{_VERSION}", 0.95)
-        add(label, 4, rf"licen[sc]ed under (?:the |an? )?{short}{_VERSION}(?: licen[sc]e)?", 0.9)
-        add(label, 3, rf"{title}{_VERSION}", 0.8)
-        add(label, 2, rf"{short}{_VERSION} licen[sc]e", 0.6)
+        full = TITLE_KEYWORDS[label]
+        add(label, 6, rf"spdx license identifier {short}{_VERSION}(?: only| or later)?", f"spdx {short}", 1.0)
+        add(label, 5, rf"(?:https? )?(?:www )?{link}{_VERSION}", link, 0.95)
+        add(label, 4, rf"(?:licen[sc]ed|released|distributed|available) under (?:the |an? )?(?:terms of the )?{title}{_VERSION}", full, 0.95)
+        add(label, 4, rf"licen[sc]ed under (?:the |an? )?{short}{_VERSION}(?: licen[sc]e)?", f"licen {short}", 0.9)
+        add(label, 3, rf"{title}{_VERSION}", full, 0.8)
+        add(label, 2, rf"{short}{_VERSION} licen[sc]e", f"licen {short}", 0.6)
     for label, notice in NOTICES.items():
-        add(label, 3 if label != "proprietary" else 1, notice, 0.9 if label != "proprietary" else 0.3)
+        weak = label == "proprietary"
+        add(label, 1 if weak else 3, notice, NOTICE_KEYWORDS[label], 0.3 if weak else 0.9)
     return tuple(sorted(made, key=lambda r: -r.priority))
 
 
 @cache
 def _prefilter():
-    """An automaton over all keywords, each with the numbers of its rules."""
+    """An automaton that finds the keywords of all rules at the beginnings of words."""
     import ahocorasick
 
-    by_word: dict[str, set[int]] = {}
-    for i, rule in enumerate(rules()):
-        for word in rule.keywords:
-            by_word.setdefault(word, set()).add(i)
     automaton = ahocorasick.Automaton()
-    for word, numbers in by_word.items():
-        automaton.add_word(f" {word} ", (word, numbers))
+    for word in {word for rule in rules() for word in rule.keywords}:
+        automaton.add_word(f" {word}", word)
     automaton.make_automaton()
     return automaton
 
 
-#: Every rule needs a word with one of these parts, so a text without them has no licence.
-_HINTS = (b"licen", b"gnu", b"mozilla", b" org ", b"creative", b"permi", b"public domain", b"reserved", b"wtfpl", b" cc by ")
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
 def _detect(words: bytes) -> list[tuple[int, int, Rule]]:
     """Detections in a text given as its words with one space around each, after suppression."""
-    present = {word for _, (word, _) in _prefilter().iter(words.decode())}
+    present = {word for _, word in _prefilter().iter(words.decode())}
     found: list[tuple[int, int, Rule]] = []
     for rule in rules():
         if present.issuperset(rule.keywords):
@@ -166,14 +201,12 @@ def _detect(words: bytes) -> list[tuple[int, int, Rule]]:
 
 def scan_text(text: str | None) -> dict:
     """Word count, places of the fixed phrases, and labels and score of all detections in a text."""
-    plain = (text or "").encode().translate(_WORD_BYTES)
+    split = (text or "").encode().translate(_WORD_BYTES).split()
     result = {
-        "n_words": len(plain.split()), "n_base": 0, "first_word": None, "last_word": None,
+        "n_words": len(split), "n_base": 0, "first_word": None, "last_word": None,
         "base_labels": "", "labels": "", "score": 0.0, "detections": [],
     }
-    if not any(h in plain for h in _HINTS) and not (b"cc" in plain and b"by" in plain):
-        return result
-    words = b" " + b" ".join(plain.split()) + b" "
+    words = b" " + b" ".join(split) + b" "
     places: list[int] = []
     base = set()
     for phrase, label in PHRASES.items():
