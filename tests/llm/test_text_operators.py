@@ -170,6 +170,19 @@ def test_licences(docs, nothing):
     assert license_scan.scan_licences(nothing).count() == 0
 
 
+def test_account_numbers_end_at_the_length_of_their_country(docs):
+    # Published examples of the number format and one made-up bank code; none is a real account.
+    numbers = [
+        "ES9121000418450200051332", "AT611904300234573201", "BE68539007547034", "PL61109010140000071219812874",
+        "LU280019400644750000", "SE4550000000058398257466", "NO9386011117947", "FR1420041010050500013M02606",
+        "DE89370400440532013000", "MT84MALT011000012345MTLCAST001S",
+    ]
+    numbers += [re.sub("(.{4})(?=.)", r"\1 ", n) for n in numbers]
+    frame = personal_data.find_personal_data(docs(*[f"IBAN {n} BIC CAIXESBB" for n in numbers], " ".join(numbers)))
+    got = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind == "iban"] for r in frame.where("doc_id <= 20").collect()}
+    assert got == {**{i: [n] for i, n in enumerate(numbers)}, 20: numbers}
+
+
 def spellings(pattern):
     """Texts that a pattern matches: every alternative and option, and one character of each range."""
     texts = [""]

@@ -59,6 +59,23 @@ def _between(low: int, high: int) -> Callable[[Column], Column]:
     return lambda value: F.length(_digits(value)).between(low, high)
 
 
+#: The countries whose account numbers have an IBAN form, by its length.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_number(length: int, countries: str) -> str:
+    """The pattern of account numbers of one length, in one run or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: its pattern, a character it needs, its check and its context words."""
@@ -90,7 +107,9 @@ KINDS = (
         "+", _between(10, 15), r"phone|call|tel|mobile|fax|anruf|appel|llam", 0.6,
     ),
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        # The length of the country ends the match, so that a capital word after it stays outside.
+        "iban",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_account_number(*x) for x in IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
         "", mod_97, r"iban|account|bank|konto|compte|cuenta", 0.7,
     ),
 )
