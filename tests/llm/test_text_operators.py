@@ -263,6 +263,22 @@ def test_packing_is_an_exact_round_trip(docs, nothing, window):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packing_takes_every_match_before_others():
+    # Short remainders of two topics in turn: a window holds 32 of them.
+    rests = [np.array([1 + i % 2, 3 + i, 3 + i, 3 + i]) for i in range(80)]
+    windows = list(packing._fill(rests, np.ones(100, np.float32), 128))
+    assert {doc % 2 for doc, _, _ in windows[0]} == {0} and len(windows[0]) == 32
+
+
+def test_packing_searches_with_all_terms():
+    # The first and the last remainder share only the most common term.
+    rests = [np.arange(1, 41), np.arange(41, 81), np.arange(80, 120)]
+    rests[0][0] = rests[2][0] = 120
+    idf = np.ones(121, np.float32)
+    idf[120] = 0.1
+    assert [doc for doc, _, _ in next(packing._fill(rests, idf, 80))] == [0, 2]
+
+
 def test_archive_round_trip_and_lookup(spark):
     pages = [(3, "http://www.b.org/x#top", "ü"), (1, "https://a.b.org/", "ü"), (2, None, None), (None, "x", ""), (5, "http://b.org/x", "z" * 99999)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

@@ -3,9 +3,9 @@
 Each document is tokenized once. Its whole windows become sequences of their own; the remainder, the
 last part shorter than a window, is packed with others. Remainders are sorted by a lexical sketch
 and dealt into shards of bounded size. Every shard has a BM25 inverted index over token ids, with
-document frequencies of the whole corpus. A seed remainder opens a window and retrieves its best
-unused neighbours, which fill the window greedily; the one that no longer fits is cut, and its rest
-seeds the next window. So all windows are full but the last of a shard, which is split into
+document frequencies of the whole corpus. A seed remainder opens a window and retrieves the unused
+remainders of its shard that share any term with it, best first, until the window is full; the one
+that no longer fits is cut, and its rest seeds the next window. So all windows are full but the last of a shard, which is split into
 sequences whose lengths are powers of two and need no padding either.
 """
 
@@ -28,7 +28,6 @@ from ticketflow.session import table
 
 END = 0
 _SHARD = 4096
-_QUERY_TERMS = 24
 _K1, _B = 1.2, 0.75
 
 
@@ -153,22 +152,32 @@ class _Index:
         norm = _K1 * (1 - _B + _B * lengths / max(lengths.mean(), 1))
         self.score = idf[self.term] * counts * (_K1 + 1) / (counts + norm[self.doc])
         self.starts = np.searchsorted(self.term, np.arange(len(idf) + 1))
-        # The strongest terms of each remainder are its query.
-        order = np.lexsort((-self.score, self.doc))
-        first = np.searchsorted(self.doc[order], np.arange(len(rests) + 1))
-        self.queries = [self.term[order[a : min(b, a + _QUERY_TERMS)]] for a, b in zip(first[:-1], first[1:])]
+        # Terms that many remainders hold have a row with all scores, which adds up faster than postings.
+        wide = np.flatnonzero(np.diff(self.starts) > len(rests) // 16)
+        self.row = np.full(len(idf), -1)
+        self.row[wide] = np.arange(len(wide))
+        self.rows = np.zeros((len(wide), len(rests)), np.float32)
+        held = self.row[self.term] >= 0
+        self.rows[self.row[self.term[held]], self.doc[held]] = self.score[held]
+        # All terms of a remainder are its query.
+        terms = self.term[np.argsort(self.doc, kind="stable")]
+        self.queries = np.split(terms, np.cumsum(np.bincount(self.doc, minlength=len(rests)))[:-1])
         self.size = len(rests)
 
-    def neighbours(self, seed: int, unused: np.ndarray, most: int = 16) -> np.ndarray:
-        """The best matches of `seed` among the unused remainders, best first."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[seed]]
-        if not spans:
-            return np.zeros(0, int)
-        docs = np.concatenate([self.doc[s] for s in spans])
-        total = np.bincount(docs, np.concatenate([self.score[s] for s in spans]), self.size) * unused
-        best = np.argpartition(-total, most)[:most] if len(total) > most else np.arange(len(total))
-        best = best[np.argsort(-total[best], kind="stable")]
-        return best[total[best] > 0]
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """All matches of `seed` among the remainders that are unused now, best first."""
+        terms = self.queries[seed]
+        rows = self.row[terms]
+        total = self.rows[rows[rows >= 0]].sum(axis=0)
+        if spans := [slice(self.starts[t], self.starts[t + 1]) for t in terms[rows < 0]]:
+            docs = np.concatenate([self.doc[s] for s in spans])
+            total = total + np.bincount(docs, np.concatenate([self.score[s] for s in spans]), self.size)
+        left, some = np.flatnonzero((total > 0) & unused), 16
+        while len(left):
+            order = np.argpartition(-total[left], some) if len(left) > some else np.arange(len(left))
+            best, left = left[order[:some]], left[order[some:]]
+            yield from best[np.argsort(-total[best], kind="stable")].tolist()
+            some *= 4
 
 
 def _fill(rests: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -188,12 +197,12 @@ def _fill(rests: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[lis
         while room and leftover is None:
             if not queue:
                 if found is None:
-                    found = iter(index.neighbours(seed, unused))
+                    found = index.neighbours(seed, unused)
                 next_free = next(found, None)
                 if next_free is None:
                     break
                 unused[next_free] = False
-                queue.append(int(next_free))
+                queue.append(next_free)
             doc = queue.pop()
             length = min(room, len(rests[doc]) - start[doc])
             pieces.append((doc, int(start[doc]), int(length)))
@@ -244,6 +253,7 @@ def pack_documents(
     seen = np.zeros(top)
     seen[list(frequency)] = list(frequency.values())
     idf = np.log1p((total - seen + 0.5) / (seen + 0.5)).astype(np.float32)
+    idf[END] = 0  # It ends every document, so sharing it is no match.
 
     def pack_shard(rows: pd.DataFrame, sequence: int) -> tuple[pd.DataFrame, int]:
         out = []
