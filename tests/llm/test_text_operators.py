@@ -129,6 +129,13 @@ def test_near_duplicate_groups_match_all_pairs(docs, nothing):
     assert simhash_dedup.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_document_stays_per_group_when_ids_are_missing_or_shared(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(50)) for name in ("red", "green", "blue"))
+    made = [(1, first), (None, first), (None, first.upper()), (None, second), (None, second.upper()), (1, third), (0, third)]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == [(third, 0), (second, None), (first, 1)]
+
+
 def test_fingerprint_search_matches_all_pairs(spark):
     pick = random.Random(5)
     values = [pick.getrandbits(63) for _ in range(40)]

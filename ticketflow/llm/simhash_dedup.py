@@ -91,6 +91,15 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame
     return left.join(right, ["kind", "key"]).where(once & near).select("src", "dst")
 
 
+def _components(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """(fingerprint, component, _first) per distinct fingerprint, with the least `order` of its rows."""
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(order).alias("_first")), "distinct-fingerprints")
+    groups = connected_components(prints.sparkSession, linked_fingerprints(distinct, max_distance))
+    return distinct.join(groups.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -99,13 +108,8 @@ def near_duplicate_groups(
     Texts without a word, null ones too, have fingerprint 0 and link like any other. Repeated rows
     come out repeated. Null ids are never a component id unless a component has no other.
     """
-    spark = docs.sparkSession
     prints = written(fingerprints(docs.select(F.col(doc_id), F.col(text)), text, size).drop(text), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_first")), "distinct-fingerprints")
-    groups = connected_components(spark, linked_fingerprints(distinct, max_distance))
-    labelled = distinct.join(groups.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    labelled = _components(prints, F.col(doc_id), max_distance)
     least = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
     members = labelled.join(least, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(doc_id, "fingerprint", "component_id")
@@ -114,15 +118,16 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, size: int = 3, max_distance: int = 2) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest id, once.
 
-    Rows that share an id, or have none, are told apart by their text, and each such text stays.
+    Rows without an id come last. Among rows that share an id, or have none, a hash of the text decides.
     """
-    component = free_name(docs, "_component")
-    groups = near_duplicate_groups(docs, size=size, max_distance=max_distance)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("component_id").alias(component)
-    )
-    kept = docs.join(firsts.distinct(), docs["doc_id"].eqNullSafe(F.col(component)), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    id_, digest = free_name(docs, "_id"), free_name(docs, "_digest")
+    texts = fingerprints(docs.select("doc_id", "text"), size=size)
+    prints = written(texts.select("doc_id", F.xxhash64("text").alias("digest"), "fingerprint"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")
+    firsts = _components(prints, order, max_distance).groupBy("component").agg(F.min("_first").alias("_first"))
+    chosen = firsts.select(F.col("_first.doc_id").alias(id_), F.col("_first.digest").alias(digest))
+    same = docs["doc_id"].eqNullSafe(F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(digest))
+    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
