@@ -68,13 +68,13 @@ def duck_views(folder: str):
 
 
 def norm(v):
-    """Comparable form of one value: floats rounded, NaN named, times in UTC text."""
+    """Comparable form of one value: NaN named, times in UTC text."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -86,19 +86,30 @@ def norm(v):
     return v
 
 
+def _order(row: tuple) -> str:
+    """Sort key: the exact values first, then the rough size of floats, which may differ in the last digits."""
+    return repr(([x for x in row if not isinstance(x, float)], [f"{x:.4g}" for x in row if isinstance(x, float)]))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_order)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_order)
 
 
 def assert_same_rows(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    got_set, want_set = set(got), set(want)
-    missing = [r for r in want if r not in got_set][:5]
-    extra = [r for r in got if r not in want_set][:5]
-    assert got == want, f"missing {missing}\nextra {extra}"
+    differing = [pair for pair in zip(got, want) if not _same(*pair)]
+    assert not differing, f"{len(differing)} rows differ, such as {differing[:5]}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.operators.publish import PublishError, publish
 from ticketflow.session import run_dir
+from ticketflow.sources.catalog import register_table
 
 
 def test_failed_publish_keeps_previous_version(spark):
@@ -32,6 +33,26 @@ def test_failed_publish_keeps_previous_version(spark):
     assert sorted(r.id for r in spark.table(name).collect()) == [0, 1, 2]
 
 
+def test_readers_see_the_columns_of_the_new_version(spark):
+    root, name = run_dir(spark, "publish-columns"), "publish_columns_table"
+    spark.range(4).select("id", F.lit("x").alias("note")).write.parquet(f"{root}/first")
+    register_table(spark, name, f"{root}/first")
+    publish(spark.range(3).select(F.col("id").cast("string"), F.lit(1.5).alias("hours")), name, root)
+    assert spark.table(name).dtypes == [("id", "string"), ("hours", "double")]
+    assert spark.sql(f"SELECT sum(hours) FROM {name}").first()[0] == 4.5
+    assert spark.read.parquet(f"{root}/first").count() == 4
+
+
+def test_publish_leaves_the_session_fit_for_models(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    publish(spark.range(5), "publish_model_table", run_dir(spark, "publish-model"))
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(40))
+    rows = rows.withColumn("label", (F.col("id") > 20).cast("double"))
+    assert len(LogisticRegression(maxIter=5).fit(rows).transform(rows).collect()) == 40
+
+
 def test_upsert_is_idempotent_and_resumes(spark, sf0001):
     from ticketflow.operators.keyed_table import STATE_COLUMNS, current_state_path, upsert_files
     from ticketflow.session import table

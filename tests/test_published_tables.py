@@ -25,6 +25,23 @@ def test_jobs_publish_tables_that_sql_can_read(spark):
         current = state.current_files_processed(spark, folder).count()
         landing.catalog_raw(spark, folder)
     assert query(spark, "SELECT count(*) FROM landing_tickets").first()[0] == processed > 0
-    assert query(spark, "SELECT count(*) FROM current_tickets").first()[0] == current > 0
+    assert query(spark, "SELECT count(*) FROM current_file_tickets").first()[0] == current > 0
     named = query(spark, "SELECT count(*) FROM raw_tickets WHERE record_no >= :first", first=1)
     assert named.first()[0] == processed
+
+
+def test_added_columns_follow_the_files(spark):
+    # Lines made up for this test.
+    rows = [
+        (1, 1, "ticket_id,Queue_Name,size,STATUS,"), (1, 2, "T1,north,12,open,x"), (1, 3, "T2,,-3,,"),
+        (2, 1, "ticket_id,SIZE,resolution_time_hours,is_resolved"), (2, 2, "T3,99999999999999999999,5d,7"),
+    ]
+    lines = spark.createDataFrame(rows, "upload_id long, line_no int, line string")
+    first = landing.process_all_columns(lines.where("upload_id = 1"))
+    both = landing.process_all_columns(lines)
+    assert first.dtypes[-2:] == [("queue_name", "string"), ("size", "bigint")]
+    assert both.dtypes[-2:] == [("queue_name", "string"), ("size", "string")]
+    seen = landing.filled_columns(first)
+    assert seen["queue_name"] == ("string", 1) and seen["size"] == ("bigint", 2) and seen["status"][1] == 0
+    last = both.where("ticket_id = 'T3'").first()
+    assert last["size"] == "99999999999999999999" and last["resolution_time_hours"] == 0.0

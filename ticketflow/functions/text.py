@@ -19,10 +19,9 @@ def title_case(col: Column) -> Column:
 
 def term_array(col: Column) -> Column:
     """Lower-cased terms of a text, in order, repeats kept; null or empty text gives an empty array."""
-    return F.coalesce(
-        F.regexp_extract_all(F.lower(col), F.lit(TERM_PATTERN), 0),
-        F.array().cast("array<string>"),
-    )
+    # Lower-casing first could turn one letter into a letter and a mark, which would cut the term.
+    found = F.transform(F.regexp_extract_all(col, F.lit(TERM_PATTERN), 0), F.lower)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def blank(col: Column) -> Column:

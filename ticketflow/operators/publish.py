@@ -1,8 +1,10 @@
 """Publishing a dataset so readers see either the old or the complete new version.
 
-A run writes a new version folder beside the old ones, checks the row count observed while
-writing, and only then points the catalog table at the new folder. A failed or short write leaves
-the table on the previous version. Old versions are left for the caller to retire.
+A run writes a new version folder beside the old ones, checks the row count of what was written, and
+only then points the published name at the new folder. The name is a view, and a view is replaced in
+one step together with its columns: readers see the rows and the columns of one version, and the name
+is never missing in between. A failed or short write leaves the previous version in place. Old
+versions are left for the caller to retire.
 """
 
 from __future__ import annotations
@@ -10,10 +12,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.sources.catalog import register_table
+from ticketflow.sources.catalog import drop_entry
 from ticketflow.sources.files import write_parquet
 
 
@@ -28,17 +29,16 @@ class Published:
     rows: int
 
 
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def switch_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point `name` at the Parquet dataset in `path`, in one step, and return it.
 
-
-def switch_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point `name` at `path`: create it on first use, otherwise move its location in one step."""
-    if _table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        register_table(spark, name, path, "parquet")
+    A name that is still an external table becomes a view on first use; its files stay.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        drop_entry(spark, name)
+    source = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{source}`")
+    return spark.table(name)
 
 
 def publish(
@@ -49,16 +49,15 @@ def publish(
 ) -> Published:
     """Write `df` as a new version under `root` and publish it as table `name`.
 
-    The row count is observed during the write itself, so checking it costs no second pass.
+    The rows are counted from the footers of the written files, without reading the data again.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    seen = Observation(f"publish_{uuid.uuid4().hex[:8]}")
     try:
-        write_parquet(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        write_parquet(df, path)
     except Exception as exc:
         raise PublishError(f"writing {path} failed; {name} is unchanged") from exc
-    rows = int(seen.get["rows"])
+    rows = spark.read.schema(df.schema).parquet(path).count()
     if expected_rows is not None and rows != expected_rows:
         raise PublishError(
             f"{path} holds {rows} rows, expected {expected_rows}; {name} is unchanged"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ticketflow.functions import blank, parse_exact_timestamp
 from ticketflow.operators.pipeline import process_tickets
-from ticketflow.operators.publish import publish
+from ticketflow.operators.publish import publish, switch_table
 from ticketflow.plans.reference_sql import PROCESSED_ROWS_SQL
 from ticketflow.rules import DOCUMENTED, LITERAL, Rules
 from ticketflow.session import run_dir, table
-from ticketflow.sources.catalog import drop_entry, register_table
+from ticketflow.sources.catalog import drop_entry
 from ticketflow.sources.files import export_result, read_processed, read_result, write_parquet
 
 PROCESSED_TABLE = "processed_tickets"
@@ -43,7 +43,7 @@ def run_batch(
 ) -> DataFrame:
     """Process `source`, write it as a Parquet dataset at `out` (a new folder), and register it."""
     write_parquet(process_tickets(source, rules), out)
-    return register_table(spark, table_name, out, "parquet")
+    return switch_table(spark, table_name, out)
 
 
 def tickets_etl_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -111,13 +111,12 @@ def snapshot_for_upload(
     """Handle one upload notification: publish the processed rows of its file alone.
 
     Notifications outside the landing prefix change nothing. Publishing switches the table only
-    after the write succeeded, then refreshes the catalog entry. Returns whether a run happened.
+    after the write succeeded. Returns whether a run happened.
     """
     if not landing_trigger(uploads, upload_id):
         return False
     rows = tickets.where(F.col("upload_id") == int(upload_id))
     publish(process_tickets(rows, rules), name, root)
-    spark.catalog.refreshTable(name)
     return True
 
 

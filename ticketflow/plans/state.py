@@ -355,7 +355,7 @@ def ticket_version_changes(spark: SparkSession, root: str) -> DataFrame:
 def current_files_processed(spark: SparkSession, root: str) -> DataFrame:
     """Publish the processed rows of files that are still their key's current version.
 
-    The table `current_tickets` moves to a new version without the rows of replaced or deleted files.
+    The table `current_file_tickets` moves to a new version without the rows of replaced or deleted files.
     """
     use_utc(spark)
     current = key_versions(table(spark, root, "uploads")).where(
@@ -363,7 +363,7 @@ def current_files_processed(spark: SparkSession, root: str) -> DataFrame:
     ).select(F.col("current_upload_id").alias("upload_id"))
     tickets = table(spark, root, "tickets")
     rows = tickets.join(current, "upload_id", "left_semi").select(*tickets.columns)
-    published = publish(process_tickets(rows), "current_tickets", run_dir(spark, "current-tickets"))
+    published = publish(process_tickets(rows), "current_file_tickets", run_dir(spark, "current-file-tickets"))
     return spark.read.parquet(published.path)
 
 

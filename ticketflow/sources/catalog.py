@@ -33,7 +33,7 @@ def drop_entry(spark: SparkSession, name: str) -> None:
     kind = (spark.catalog.getTable(name).tableType or "").upper()
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; dropping it would delete its data")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
 
 
 def refresh_table(spark: SparkSession, name: str) -> DataFrame:
