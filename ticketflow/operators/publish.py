@@ -10,6 +10,7 @@ versions are left for the caller to retire.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +47,16 @@ def publish(
     name: str,
     root: str,
     expected_rows: int | None = None,
+    write: Callable[[DataFrame, str], None] = write_parquet,
 ) -> Published:
     """Write `df` as a new version under `root` and publish it as table `name`.
 
-    The rows are counted from the footers of the written files, without reading the data again.
+    `write(df, path)` may lay the files out in another way. The rows are counted from the footers of the written files, without reading the data again.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     try:
-        write_parquet(df, path)
+        write(df, path)
     except Exception as exc:
         raise PublishError(f"writing {path} failed; {name} is unchanged") from exc
     rows = spark.read.schema(df.schema).parquet(path).count()

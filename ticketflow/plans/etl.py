@@ -7,6 +7,7 @@ Jobs take the folder holding the input tables and write below the shared folder
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from ticketflow.plans.reference_sql import PROCESSED_ROWS_SQL
 from ticketflow.rules import DOCUMENTED, LITERAL, Rules
 from ticketflow.session import run_dir, table
 from ticketflow.sources.catalog import drop_entry
-from ticketflow.sources.files import export_result, read_processed, read_result, write_parquet
+from ticketflow.sources.files import export_result, read_processed, read_result, write_in_order, write_parquet
 
 PROCESSED_TABLE = "processed_tickets"
+#: Files of a dataset laid out by creation time.
+TIME_FILES = 64
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -174,12 +177,32 @@ def parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_time_range(spark: SparkSession, root: str) -> DataFrame:
-    """Processed rows created in [2025-01-01, 2025-04-01), read through pushed-down filters."""
+    """Processed rows created in [2025-01-01, 2025-04-01), from files laid out by creation time."""
     out = run_dir(spark, "processed")
-    write_parquet(processed_rows(spark, root), out)
+    write_in_order(processed_rows(spark, root), out, "created_at", TIME_FILES)
     return read_processed(spark, out, start="2025-01-01 00:00:00", end="2025-04-01 00:00:00")
 
 
+def compact_by_time(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Replace the files behind the published table `name` by few files laid out by creation time.
+
+    Readers see the old files until all rows have been written anew. Returns the rows per month of
+    creation, and all rows of the files that a read of that month cannot skip.
+    """
+    before = spark.table(name)
+    layout = partial(write_in_order, column="created_at", files=TIME_FILES)
+    publish(before, name, root, before.count(), layout)
+    month = F.to_date(F.date_trunc("month", "created_at"))
+    rows = spark.table(name).where("created_at IS NOT NULL").groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+    files = spark.table(name).groupBy(F.input_file_name()).agg(
+        F.min(month).alias("first"), F.max(month).alias("last"), F.count(F.lit(1)).alias("rows")
+    )
+    touched = files.where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"), "rows"
+    )
+    return rows.join(touched.groupBy("month").agg(F.sum("rows").alias("rows_read")), "month")
+
+
 def scan_region(spark: SparkSession, root: str) -> DataFrame:
     """Processed rows of regions 'Emea' and 'Unknown', read from a region-partitioned dataset."""
     processed = processed_rows(spark, root)

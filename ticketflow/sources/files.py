@@ -91,6 +91,17 @@ def write_parquet(
     writer.parquet(path)
 
 
+def write_in_order(df: DataFrame, path: str, column: str, files: int) -> None:
+    """Write a new Parquet dataset of at most `files` files, each holding one range of `column`.
+
+    The statistics of files and row groups then let a read of a range of `column` skip all others.
+    The ranges hold about equally many rows, also where one value fills several files.
+    """
+    # Equal values are told apart at random, so that a range bound may fall between them.
+    rows = df.withColumn("_place", F.rand(11))
+    rows.repartitionByRange(files, column, "_place").sortWithinPartitions(column).drop("_place").write.parquet(path)
+
+
 def read_processed(
     spark: SparkSession,
     path: str,
