@@ -64,6 +64,11 @@ def infer_schema(spark: SparkSession, path: str, **options) -> T.StructType:
     return spark.read.options(**opts).csv(path).schema
 
 
+def _times_with_statistics(spark: SparkSession) -> None:
+    """Write timestamps as INT64 microseconds: the older 96-bit form has no minimum and maximum."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -79,8 +84,7 @@ def write_parquet(
     time filters. With `partition_by`, rows are first redistributed by the partition columns so each
     task writes few folders, and AQE splits a partition value that holds a large share of rows.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    _times_with_statistics(df.sparkSession)
     out = df
     writer = None
     if partition_by:
@@ -97,6 +101,7 @@ def write_in_order(df: DataFrame, path: str, column: str, files: int) -> None:
     The statistics of files and row groups then let a read of a range of `column` skip all others.
     The ranges hold about equally many rows, also where one value fills several files.
     """
+    _times_with_statistics(df.sparkSession)
     # Equal values are told apart at random, so that a range bound may fall between them.
     rows = df.withColumn("_place", F.rand(11))
     rows.repartitionByRange(files, column, "_place").sortWithinPartitions(column).drop("_place").write.parquet(path)
