@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from ticketflow.schema import EXPORT_COLUMNS, PROCESSED_COLUMNS
-from ticketflow.streaming.ingest import export_schema, ingest_stream
+from ticketflow.streaming.ingest import export_schema, ingest_landing_text, ingest_stream, read_written
 
 HEADER = ",".join(EXPORT_COLUMNS)
 
@@ -59,3 +59,19 @@ def test_each_landing_file_is_ingested_once(spark):
     assert rows["A1"].status == "Resolved" and rows["A1"].is_resolved == 1
     assert rows["A2"].resolution_time_hours == 0.0 and rows["A2"].resolution_speed == "Unresolved"
     assert rows["B1"].sla_plan == "Gold"
+
+
+def test_many_tasks_read_one_landing_file(spark):
+    base = tempfile.mkdtemp(prefix="ingest-text-")
+    _write(f"{base}/raw/7.csv", [HEADER, *(_row(f"T{i}") for i in range(300))])
+    _write(f"{base}/raw/8.csv", [HEADER])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        for _ in range(2):
+            ingest_landing_text(spark, f"{base}/raw", f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = read_written(spark, f"{base}/out").collect()
+    assert sorted((r.upload_id, r.record_no, r.ticket_id) for r in rows) == [(7, i + 1, f"T{i}") for i in range(300)]
+    assert {r.initial_message for r in rows} == {'it says "no",\nthen stops'}

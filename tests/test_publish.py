@@ -54,7 +54,7 @@ def test_publish_leaves_the_session_fit_for_models(spark):
 
 
 def test_upsert_is_idempotent_and_resumes(spark, sf0001):
-    from ticketflow.operators.keyed_table import STATE_COLUMNS, current_state_path, upsert_files
+    from ticketflow.operators.keyed_table import current_state, upsert_files
     from ticketflow.session import table
 
     tickets, uploads = table(spark, sf0001, "tickets"), table(spark, sf0001, "uploads")
@@ -62,11 +62,11 @@ def test_upsert_is_idempotent_and_resumes(spark, sf0001):
     ids = sorted(r[0] for r in tickets.select("upload_id").distinct().collect())
     upsert_files(spark, state_dir, tickets.where(F.col("upload_id").isin(ids[: len(ids) // 2])), uploads)
     upsert_files(spark, state_dir, tickets, uploads)
-    once = spark.read.parquet(current_state_path(spark, state_dir)).select(*STATE_COLUMNS).collect()
+    once = current_state(spark, state_dir).collect()
     upsert_files(spark, state_dir, tickets, uploads)
-    again = spark.read.parquet(current_state_path(spark, state_dir)).select(*STATE_COLUMNS).collect()
+    again = current_state(spark, state_dir).collect()
     assert sorted(map(repr, once)) == sorted(map(repr, again))
     fresh_dir = run_dir(spark, "upsert-test")
     upsert_files(spark, fresh_dir, tickets, uploads)
-    all_at_once = spark.read.parquet(current_state_path(spark, fresh_dir)).select(*STATE_COLUMNS).collect()
+    all_at_once = current_state(spark, fresh_dir).collect()
     assert sorted(map(repr, once)) == sorted(map(repr, all_at_once))

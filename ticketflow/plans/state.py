@@ -15,7 +15,7 @@ from ticketflow.operators.state import (
     upload_arrivals,
     with_arrival,
 )
-from ticketflow.operators.keyed_table import STATE_COLUMNS, upsert_files
+from ticketflow.operators.keyed_table import current_state, upsert_files
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.operators.prefix import running_sum
 from ticketflow.operators.publish import publish
@@ -379,8 +379,8 @@ def ticket_state_upsert(spark: SparkSession, root: str) -> DataFrame:
         early = tickets.join(arrivals.where(F.col("event_time") <= F.lit(split)), "upload_id", "left_semi")
         upsert_files(spark, state_dir, early, uploads)
     upsert_files(spark, state_dir, tickets, uploads)
-    version = upsert_files(spark, state_dir, tickets, uploads)
-    return spark.read.parquet(version).select(*STATE_COLUMNS)
+    upsert_files(spark, state_dir, tickets, uploads)
+    return current_state(spark, state_dir)
 
 
 # Reference SQL (DuckDB) over the input tables registered as views.

@@ -7,22 +7,21 @@ log makes output exactly-once across stops and restarts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketflow.operators.keyed_table import read_if_present
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.rules import DOCUMENTED, Rules
 from ticketflow.schema import EXPORT_COLUMNS, PROCESSED_COLUMNS, export_type
 from ticketflow.sources import csv_text
 from ticketflow.sources.files import CSV_OPTIONS
 
-# One record of a CSV text: unquoted runs without line breaks, or quoted fields with doubled quotes.
-RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+")++'
-
 
 def export_schema(with_file_id: str | None = "upload_id") -> T.StructType:
     """Declared schema of an export file, optionally with a partition column naming the file."""
@@ -92,41 +91,38 @@ def ingest_stream(
     )
 
 
-def text_records(text: Column) -> Column:
-    """Non-empty CSV records of a whole file's text, header first; quoted line breaks kept."""
-    found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
-    return F.filter(found, lambda r: r != "")
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1: (upload_id, line_no, line).
+
+    `lines` holds, for every line, its file, the start of the part of the file that its task read
+    (`block`), and its place among the lines of that task (`row`). Each part's first number follows from
+    the parts before it, so a large file is never gathered in one task.
+    """
+    parts = lines.groupBy("upload_id", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("upload_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    line_no = F.col("row") - F.col("first") + F.col("before") + 1
+    return lines.join(starts, ["upload_id", "block"]).select("upload_id", line_no.alias("line_no"), "line")
 
 
-def parse_csv_texts(files: DataFrame, file_id: Column, text: str = "value") -> DataFrame:
-    """Records of whole CSV texts (one row per file), fields bound by header name, all text.
+def write_once(rows: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Add the rows of a micro-batch to `out_dir`, unless that batch is already there.
 
-    Row-wise only, so it works on streams: each file's records are split by a pattern that keeps
-    quoted fields together, then parsed like landing lines.
+    A batch is written to a folder of its own and counts once the log names it.
     """
-    recs = files.select(file_id.alias("upload_id"), text_records(F.col(text)).alias("_recs"))
-    header = csv_text.header_names(F.col("_recs")[0])
-    exploded = recs.select(
-        "upload_id", header.alias("_header"), F.posexplode("_recs").alias("_pos", "_record")
-    ).where(F.col("_pos") > 0)
-    fields = exploded.select(
-        "upload_id",
-        F.col("_pos").cast("int").alias("record_no"),
-        "_header",
-        csv_text.split_fields(F.col("_record")).alias("_fields"),
-    )
-    return fields.select(
-        "upload_id",
-        "record_no",
-        *csv_text.bind_by_name(F.col("_fields"), F.col("_header"), EXPORT_COLUMNS),
-    )
+    spark = rows.sparkSession
+    log = read_if_present(spark, f"{out_dir}/log")
+    if log is not None and log.where(F.col("batch") == batch_id).count():
+        return
+    path = f"{out_dir}/batches/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    entry = spark.createDataFrame([(batch_id, path)], "batch long, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{out_dir}/log")
 
 
-def landing_text_stream(spark: SparkSession, landing_dir: str, file_id: Callable[[Column], Column]) -> DataFrame:
-    """Streaming records of landing CSV files, each file read whole and once."""
-    files = spark.readStream.format("text").option("wholetext", "true").load(landing_dir)
-    named = files.select("value", F.col("_metadata.file_path").alias("_file"))
-    return parse_csv_texts(named, file_id(F.col("_file")))
+def read_written(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all micro-batches that `write_once` has added."""
+    return spark.read.parquet(*[r.path for r in spark.read.parquet(f"{out_dir}/log").collect()])
 
 
 def ingest_landing_text(
@@ -136,13 +132,29 @@ def ingest_landing_text(
     checkpoint_dir: str,
     file_id: Callable[[Column], Column] | None = None,
 ) -> StreamingQuery:
-    """Append the records of each newly landed CSV file to `out_dir`, exactly once."""
-    rows = landing_text_stream(spark, landing_dir, file_id or file_id_from_path())
+    """Add the records of each newly landed CSV file to `out_dir`, once; `read_written` returns them.
+
+    The stream passes lines on, not files: many tasks read one large file, and the batch parser puts
+    its records together.
+    """
+    lines = spark.readStream.format("text").option("lineSep", "\n").load(landing_dir)
+    about = F.col("_metadata")
+    placed = lines.select(
+        (file_id or file_id_from_path())(about["file_path"]).alias("upload_id"),
+        about["file_block_start"].alias("block"),
+        F.col("value").alias("line"),
+    )
+
+    def parse(batch: DataFrame, batch_id: int) -> None:
+        # Places are given once and kept: the parser reads the lines more than once.
+        staged = f"{out_dir}/lines/{uuid.uuid4().hex}"
+        batch.withColumn("row", F.monotonically_increasing_id()).write.parquet(staged)
+        records = csv_text.parse_landing(numbered_lines(batch.sparkSession.read.parquet(staged)))
+        write_once(records.select("upload_id", "record_no", *EXPORT_COLUMNS), out_dir, batch_id)
+
     return (
-        rows.writeStream.format("parquet")
-        .option("path", out_dir)
+        placed.writeStream.foreachBatch(parse)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

@@ -1,99 +1,99 @@
-"""Stateful streaming jobs over ticket exports and upload notifications.
+"""Streaming jobs over ticket exports and upload notifications that remember what they have seen.
 
-Exports arrive file by file. Where a result depends on which row of a key came first, each row is
-given its file's arrival order (notification time, then upload id) by a stream-static join with the
-notifications, and the stateful step orders rows of the same key inside a micro-batch by it, so the
-result does not depend on how files were grouped into batches. State lives in the checkpoint, so a
-restarted query neither loses nor repeats output.
+Exports arrive file by file. Results that depend on which export of a ticket came first or last are kept
+in tables by ticket (`ticketflow.operators.keyed_table`): every micro-batch is merged into them, in the
+order in which its files were announced. Merging a batch again changes nothing, so a restarted query
+neither loses nor repeats anything, and the results that readers see by name are right after every batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketflow.functions import parse_exact_timestamp
-from ticketflow.operators.keyed_table import upsert_files
+from ticketflow.operators.keyed_table import KeyedTable, Summary, insert_first, upsert_files, upsert_latest
 from ticketflow.operators.pipeline import process_tickets
-from ticketflow.operators.state import upload_arrivals
+from ticketflow.operators.publish import publish
 from ticketflow.rules import DOCUMENTED, Rules
 from ticketflow.sources.landing import LANDING_PREFIX
 
-_ORDER = ["_known", "_arrived", "upload_id"]
 
+def merge_batches(rows: DataFrame, merge: Callable[[DataFrame], None], checkpoint_dir: str) -> StreamingQuery:
+    """Hand every micro-batch of what is available now to `merge`.
 
-def with_arrival_order(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Attach arrival-order columns to streaming rows (stream-static join on upload_id)."""
-    arrivals = upload_arrivals(uploads).select(
-        "upload_id", F.col("event_time").alias("_arrived")
+    A batch that was not finished before a stop is handed over again, so `merge` must bear repetition.
+    """
+    return (
+        rows.writeStream.foreachBatch(lambda batch, batch_id: merge(batch))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
     )
-    joined = rows.join(arrivals, "upload_id", "left")
-    return joined.withColumn("_known", F.col("_arrived").isNotNull())
 
 
-def _first_row_emitter(columns: Sequence[str]):
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(_ORDER, na_position="first", kind="stable").head(1)
-        state.update((True,))
-        yield first[list(columns)]
+def breach_alerts(
+    spark: SparkSession, rows: DataFrame, uploads: DataFrame, alerts_dir: str, checkpoint_dir: str, rules: Rules = DOCUMENTED
+) -> StreamingQuery:
+    """Add one alert per ticket to the table under `alerts_dir`: its first row that breaches its SLA."""
+    alerts = KeyedTable(spark, alerts_dir, "ticket_id")
+    columns = ["ticket_id", "upload_id", "sla_plan", "resolution_time_hours"]
 
-    return emit
+    def merge(batch: DataFrame) -> None:
+        breaches = process_tickets(batch, rules).where("sla_breached = 1")
+        insert_first(alerts, breaches.select(*columns), uploads)
 
+    return merge_batches(rows, merge, checkpoint_dir)
 
-def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The first row of each key in arrival order, emitted once over the life of the stream.
 
-    `rows` must carry the arrival-order columns of `with_arrival_order`. Only a flag per key is
-    kept in state.
+def hourly_volume(
+    spark: SparkSession, rows: DataFrame, uploads: DataFrame, name: str, root: str, checkpoint_dir: str, rules: Rules = DOCUMENTED
+) -> StreamingQuery:
+    """Keep the published table `name` at the number of new tickets per hour of creation.
+
+    A ticket counts once, in the hour given by its first export, however late that arrives; tickets
+    whose first export has no creation time are left out.
     """
-    # Rows come back from pandas, so every output column is declared nullable.
-    out_schema = T.StructType([T.StructField(c, rows.schema[c].dataType, True) for c in columns])
-    return rows.groupBy(key).applyInPandasWithState(
-        _first_row_emitter(columns),
-        outputStructType=out_schema,
-        stateStructType=T.StructType([T.StructField("seen", T.BooleanType())]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    hour = F.date_trunc("hour", "created_at").alias("window_start")
+    seen = KeyedTable(spark, f"{root}/first-seen", "ticket_id", summary=Summary([hour], [F.count(F.lit(1)).alias("tickets")]))
+    created = parse_exact_timestamp(F.col("created_at"), rules.timestamp_format).alias("created_at")
 
+    def merge(batch: DataFrame) -> None:
+        insert_first(seen, batch.select("ticket_id", "upload_id", created), uploads)
+        counts = seen.read_summary()
+        if counts is not None:
+            totals = counts.where("window_start IS NOT NULL").groupBy("window_start")
+            publish(totals.agg(F.sum("tickets").alias("tickets")), name, f"{root}/published")
 
-def breach_alerts(rows: DataFrame, uploads: DataFrame, rules: Rules = DOCUMENTED) -> DataFrame:
-    """One alert per ticket, from the first processed row of it that breaches its SLA."""
-    processed = process_tickets(rows, rules).where(
-        F.col("ticket_id").isNotNull() & (F.col("sla_breached") == 1)
-    )
-    ordered = with_arrival_order(processed, uploads)
-    cols = ["ticket_id", "upload_id", "sla_plan", "resolution_time_hours"]
-    return first_per_key(ordered.select(*cols, *_ORDER[:2]), "ticket_id", cols)
+    return merge_batches(rows, merge, checkpoint_dir)
 
 
-def first_seen_tickets(rows: DataFrame, uploads: DataFrame, rules: Rules = DOCUMENTED) -> DataFrame:
-    """Each ticket once, with the parsed creation time of its first row in arrival order."""
-    parsed = rows.where(F.col("ticket_id").isNotNull()).select(
-        "ticket_id",
-        "upload_id",
-        parse_exact_timestamp(F.col("created_at"), rules.timestamp_format).alias("created_at"),
-    )
-    ordered = with_arrival_order(parsed, uploads)
-    cols = ["ticket_id", "upload_id", "created_at"]
-    return first_per_key(ordered, "ticket_id", cols)
+def status_board(
+    spark: SparkSession, rows: DataFrame, uploads: DataFrame, name: str, root: str, checkpoint_dir: str, rules: Rules = DOCUMENTED
+) -> StreamingQuery:
+    """Keep the published table `name` at the tickets, breaches and oldest creation per priority and status.
 
+    Each ticket counts with its latest export and moves between groups as its state changes.
+    """
+    measures = [
+        F.count(F.lit(1)).alias("tickets"), F.sum("sla_breached").alias("breached"), F.min("created_at").alias("oldest_created")
+    ]
+    states = KeyedTable(spark, f"{root}/states", "ticket_id", summary=Summary(["priority", "status"], measures))
+    columns = ["ticket_id", "upload_id", "priority", "status", "sla_breached", "created_at"]
 
-def hourly_counts(first_seen: DataFrame) -> DataFrame:
-    """Newly seen tickets per one-hour creation window; tickets without a creation time are left out."""
-    rows = first_seen.where(F.col("created_at").isNotNull())
-    return rows.groupBy(F.window("created_at", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("tickets")
-    )
+    def merge(batch: DataFrame) -> None:
+        upsert_latest(states, process_tickets(batch, rules).select(*columns), uploads, columns)
+        groups = states.read_summary()
+        if groups is not None:
+            board = groups.groupBy("priority", "status").agg(
+                F.sum("tickets").alias("tickets"), F.sum("breached").alias("breached"), F.min("oldest_created").alias("oldest_created")
+            )
+            publish(board, name, f"{root}/published")
+
+    return merge_batches(rows, merge, checkpoint_dir)
 
 
 def row_digest(columns: Sequence[str]):
@@ -127,23 +127,11 @@ def append_to(df: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuer
 
 
 def upsert_stream(
-    spark: SparkSession,
-    rows: DataFrame,
-    uploads: DataFrame,
-    state_dir: str,
-    checkpoint_dir: str,
+    spark: SparkSession, rows: DataFrame, uploads: DataFrame, state_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
-    """Keep a keyed current-state table under `state_dir`, merging each micro-batch.
+    """Keep the table of current ticket states under `state_dir` up to date, merging each micro-batch.
 
-    Each batch is merged like a batch upsert: files already applied are skipped, so a batch
-    replayed after a restart changes nothing, and later arrivals win regardless of batching.
+    Each batch is merged like a batch upsert: files already applied are skipped, and later arrivals win
+    regardless of batching.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_files(spark, state_dir, batch, uploads)
-
-    return (
-        rows.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return merge_batches(rows, lambda batch: upsert_files(spark, state_dir, batch, uploads), checkpoint_dir)
