@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import data_root, duck_views
-from ticketflow.plans import text
+from ticketflow.plans import state, text
 from ticketflow.plans.reference_sql import LATEST_RAW_SQL
 
 TERM = re.compile(r"[^\W_]+")
@@ -127,3 +127,21 @@ def test_groups_of_repeated_messages(spark):
     same = frame.limit(1).selectExpr("explode(sequence(1, 3000)) AS i", "customer_id", "created_at", "terms")
     same = same.selectExpr("concat('S', i) AS ticket_id", "customer_id", "created_at", "terms")
     assert text.duplicate_links(same).count() <= 3000
+
+
+def test_similar_tickets_hold_nearly_all_similarity(spark, sf0001):
+    folder = sf0001
+    tickets = state.state_of(spark, folder, ["ticket_id", "status", "resolution_summary", "initial_message"]).collect()
+    sets = {r.ticket_id: {w.lower() for w in TERM.findall(r.initial_message or "")} for r in tickets}
+    solved = {r.ticket_id: r.resolution_summary for r in tickets if r.status in ("Resolved", "Closed") and r.resolution_summary != "Pending"}
+    open_ = [r.ticket_id for r in tickets if r.status not in ("Resolved", "Closed")]
+
+    def likeness(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b]) if sets[a] | sets[b] else 0.0
+
+    got = text.similar_resolved_tickets(spark, folder).collect()
+    assert len({(r.ticket_id, r.similar_ticket) for r in got}) == len({(r.ticket_id, r["rank"]) for r in got}) == len(got)
+    for r in got:
+        assert r.similarity == pytest.approx(likeness(r.ticket_id, r.similar_ticket)) and r.resolution_summary == solved[r.similar_ticket]
+    best = sum(sum(sorted((likeness(a, b) for b in solved), reverse=True)[:3]) for a in open_)
+    assert 0.95 * best <= sum(r.similarity for r in got) <= best + 1e-6
