@@ -168,6 +168,44 @@ def test_personal_data(docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+BASE_PATTERNS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v: True),
+    "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda v: all(int(x) <= 255 for x in v.split("."))),
+    "card": (r"[0-9](?:[ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+}
+
+
+def digits(value):
+    return re.sub("[^0-9]", "", value)
+
+
+def luhn(number):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+    return sum(n - 9 if n > 9 else n for n in doubled) % 10 == 0
+
+
+def test_personal_data_matches_plain_patterns(spark):
+    # Random texts made up for this test, with pieces of addresses and numbers.
+    pick = random.Random(5)
+    pieces = ["a@b.c", "1.2.3.4", "999.1.1.1", "4111 1111 1111 1111", "+1 (222) 333-4444", "7", ".", "@", "-", " ", "ä🙂", "x.y@z-1.de", "12345678901234"]
+    texts = ["".join(pick.choices(pieces, k=pick.choice([3, 30, 2000]))) for _ in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.collect():
+        for kind, (pattern, valid) in BASE_PATTERNS.items():
+            want = [m.span() for m in re.finditer(pattern, texts[r.doc_id]) if valid(m[0])]
+            assert [(s.start, s.end) for s in r.spans if s.kind == kind] == want, kind
+
+
+def test_named_credentials_and_very_many_matches(spark):
+    # Made-up credentials and numbers.
+    text = 'token = "0a1b2c3d4e5f60718293" password: short1 secret=abcdefghijklmnopqrstuvwxyz API_KEY=Zz09Zz09Zz09Zz09'
+    many = " ".join(str(i * 7919) for i in range(100_000)) + " 10.0.0.1"
+    rows = spark.createDataFrame([(0, text), (1, many)], "doc_id long, text string")
+    spans = {r.doc_id: [r.text[s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(rows).collect()}
+    assert spans == {0: ['token = "0a1b2c3d4e5f60718293', "API_KEY=Zz09Zz09Zz09Zz09"], 1: ["10.0.0.1"]}
+
+
 def test_licences(docs, nothing):
     got = license_scan.scan_text("Licensed under the Apache License, Version 2.0. MIT license. SPDX-License-Identifier: GPL-3.0")
     assert (got["n_base"], got["first_word"], got["last_word"]) == (2, 3, 8)
@@ -310,3 +348,14 @@ def test_quality_classifier_on_the_held_out_fold(spark, sf001, docs):
     assert right > 0.95
     model = quality_classifier.train_quality_model(table(spark, sf001, "documents"), table(spark, sf001, "labels"), 200)
     assert quality_classifier.score_quality(docs(), model).where("score between 0 and 1").count() == docs().count()
+
+
+def test_quality_scores_without_labels_or_documents(spark, docs, nothing):
+    labels = spark.createDataFrame([(99, 1)], "doc_id long, quality int")
+    for model in (
+        quality_classifier.train_quality_model(docs("x"), labels.where("false")),
+        quality_classifier.train_quality_model(docs("x"), labels),
+        quality_classifier.train_quality_model(nothing, labels),
+    ):
+        assert model is None
+    assert {r.score for r in quality_classifier.score_quality(docs("x"), None).collect()} == {0.5}

@@ -112,46 +112,80 @@ KINDS = (
         rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_account_number(*x) for x in IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
         "", mod_97, r"iban|account|bank|konto|compte|cuenta", 0.7,
     ),
+    Kind(
+        # A credential with its name, as in settings and code.
+        "secret",
+        r"(?i)(?<![a-z0-9])(?:api[_-]?key|access[_-]?key|secret|token|password|passwd|pwd)[\x22\x27]?\x20?[=:]\x20?[\x22\x27]?[a-z0-9+/_=-]{16,}+",
+        "", lambda v: v.rlike(r"[=:].*[0-9]") & v.rlike(r"[=:].*[A-Za-z]"), r"auth|login|config|credential|bearer", 0.8,
+    ),
 )
 #: The kinds with fixed patterns; the others are additions.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+#: Matches placed one after the other; longer lists are placed part by part, which keeps the cost low.
+_PART = 256
+_SPAN = "struct<start:int,order:int,kind:string,end:int,score:double>"
+
+
 def _matches(text: Column, kind: Kind, order: int) -> Column:
     """The valid matches of a kind, left to right, as (start, order, kind, end, score).
 
-    The texts between matches and the matches themselves give the positions by their lengths.
+    The texts between matches and the matches themselves give the positions by their lengths. The
+    context of a match is the text up to the next match of its kind, at most 40 characters each way.
     """
-    span = "struct<start:int,end:int,value:string>"
+    match = "struct<start:int,end:int,before:string,value:string,after:string>"
 
-    def placed(gaps: Column, found: Column) -> Column:
-        def step(state: Column, x: Column) -> Column:
-            start = state["at"] + F.length(x["gap"])
-            end = start + F.length(x["value"])
-            here = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
-            return F.struct(end.alias("at"), F.array_append(state["spans"], here).alias("spans"))
-
-        pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"))
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-        return F.aggregate(pairs, zero, step, lambda state: state["spans"])
+    def place(state: Column, x: Column) -> Column:
+        start = state["at"] + F.length(x["before"])
+        end = start + F.length(x["value"])
+        here = F.struct(start.alias("start"), end.alias("end"), x["before"], x["value"], x["after"])
+        return F.struct(end.alias("at"), F.array_append(state["spans"], here).alias("spans"))
 
     def scored(x: Column) -> Column:
-        before = F.greatest(x["start"] - 39, F.lit(1))
-        around = F.lower(F.substring(text, before, x["end"] - before + 41))
+        around = F.lower(F.concat_ws(" ", F.right(x["before"], F.lit(40)), x["value"], F.left(x["after"], F.lit(40))))
         score = F.lit(kind.score) + F.when(around.rlike(kind.context), F.lit(0.2)).otherwise(F.lit(0.0))
-        return F.struct(
-            x["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), x["end"].alias("end"),
-            F.round(score, 2).alias("score"),
+        return span(x["start"], x["end"], F.round(score, 2))
+
+    def span(start: Column, end: Column, score: Column) -> Column:
+        named = (start.alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), end.alias("end"))
+        return F.struct(*named, score.alias("score"))
+
+    def in_part(pairs: Column) -> Column:
+        """The length of a part of the text and its valid spans, counted from its start."""
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{match}>").alias("spans"))
+
+        def checked(state: Column) -> Column:
+            valid = F.filter(state["spans"], lambda x: kind.valid(x["value"]))
+            return F.struct(state["at"].alias("length"), F.transform(valid, scored).alias("spans"))
+
+        return F.aggregate(pairs, zero, place, checked)
+
+    def joined(parts: Column) -> Column:
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(
+            parts, zero,
+            lambda s, x: F.struct((s["at"] + x["length"]).alias("at"), F.array_append(s["starts"], s["at"]).alias("starts")),
+            lambda s: s["starts"],
         )
 
-    found = let(
+        def moved(part: Column, by: Column) -> Column:
+            return F.transform(part["spans"], lambda x: span(x["start"] + by, x["end"] + by, x["score"]))
+
+        return F.flatten(F.zip_with(parts, starts, moved))
+
+    def found(values: Column, gaps: Column) -> Column:
+        n = F.size(values)
+        pairs = F.arrays_zip(F.slice(gaps, 1, n).alias("before"), values.alias("value"), F.slice(gaps, 2, n).alias("after"))
+        firsts = F.sequence(F.lit(1), n, F.lit(_PART))
+        parts = let(pairs, lambda every: F.transform(firsts, lambda at: in_part(F.slice(every, at, _PART))))
+        return let(parts, joined)
+
+    spans = let(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-        lambda values: F.when(
-            F.size(values) > 0,
-            F.transform(F.filter(placed(F.split(text, kind.pattern, -1), values), lambda x: kind.valid(x["value"])), scored),
-        ),
+        lambda values: F.when(F.size(values) > 0, let(F.split(text, kind.pattern, -1), lambda gaps: found(values, gaps))),
     )
-    return F.when(F.contains(text, F.lit(kind.needs)), found) if kind.needs else found
+    return F.when(F.contains(text, F.lit(kind.needs)), spans) if kind.needs else spans
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans") -> DataFrame:
@@ -161,10 +195,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans")
     dropped and not tried in parts. A null or empty text has an empty array. An existing column of
     the new name is replaced.
     """
-    whole, kind = F.coalesce(F.col(text), F.lit("")), "struct<start:int,order:int,kind:string,end:int,score:double>"
+    whole = F.coalesce(F.col(text), F.lit(""))
 
     def all_kinds(t: Column) -> Column:
-        none = F.array().cast(f"array<{kind}>")
+        none = F.array().cast(f"array<{_SPAN}>")
         found = [F.coalesce(_matches(t, k, i), none) for i, k in enumerate(KINDS)]
         # Every kind holds a digit or an at sign.
         return F.when(t.rlike("[0-9@]"), F.sort_array(F.concat(*found))).otherwise(none)
@@ -204,5 +238,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
         F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
         F.array_join(F.transform("found", lambda x: x["score"].cast("string")), ",").alias("scores"),
     )

@@ -124,17 +124,17 @@ def _held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityModel | None:
     """Fit on at most `sample` positives and `sample` unlabelled texts, chosen by the hash of their id.
 
     Rows whose id is held out (crc32 of the id as text, modulo 5, is 0) take no part. The class prior
-    is the share of positives among the remaining labels. Without a positive label there is nothing
-    to learn, which is an error.
+    is the share of positives among the remaining labels. Without a positive label, or without its
+    text, there is nothing to learn, and None comes back.
     """
     known = labels.where(~_held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     total, good = known.agg(F.count(F.lit(1)), F.sum((F.col("quality") == 1).cast("int"))).first()
     if not good:
-        raise ValueError("no document is labelled as good")
+        return None
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
     usable = docs.where(~_held_out()).select("doc_id", "text")
     chosen = known.where("quality = 1").select("doc_id").distinct().orderBy(*by_hash).limit(sample)
@@ -144,9 +144,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 20_000
 
     def gathered(frame: DataFrame) -> np.ndarray:
         rows = with_measures(frame, "text", "m").select("m").limit(2 * sample).toPandas()["m"]
-        return np.array(rows.tolist()).reshape(len(rows), -1)
+        return np.array(rows.tolist())
 
-    return fit_positive_unlabelled(gathered(texts), gathered(mixed), good / total)
+    positives = gathered(texts)
+    return fit_positive_unlabelled(positives, gathered(mixed), good / total) if len(positives) else None
 
 
 def with_measures(docs: DataFrame, text: str, out: str) -> DataFrame:
@@ -160,8 +161,13 @@ def with_measures(docs: DataFrame, text: str, out: str) -> DataFrame:
     return docs.withColumn(out, measure(F.col(text)))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "score") -> DataFrame:
-    """Add the probability that a text is good. Empty and null texts get the score of no words."""
+def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text", out: str = "score") -> DataFrame:
+    """Add the probability that a text is good. Empty and null texts get the score of no words.
+
+    Without a model nothing is known of any text, and all get 0.5.
+    """
+    if model is None:
+        return docs.withColumn(out, F.lit(0.5))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
