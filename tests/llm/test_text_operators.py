@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,6 +149,17 @@ def test_fingerprint_search_matches_all_pairs(spark):
     assert got[1] == got[2] != got[4] and got[3] == 0
 
 
+def test_next_document_with_ids_far_apart(spark):
+    ids = [*range(5000), 10**15, 10**15 + 7, -(10**12), None]
+    frame = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    got = fingerprints.with_next_document(frame).collect()
+    order = sorted(ids, key=lambda i: (i is not None, i or 0))
+    assert {(r.id, r.next_id) for r in got} == set(zip(order, order[1:] + order[:1]))
+    assert all(r.next_text == f"text {r.next_id}" for r in got)
+    sizes = Counter(r.place >> 40 for r in got)
+    assert len(sizes) > 4 and max(sizes.values()) < 2000
+
+
 def test_next_document(docs, nothing):
     got = fingerprints.with_next_document(docs("first", "second")).orderBy("place").collect()
     assert [r.id for r in got[1:]] + [got[0].id] == [r.next_id for r in got]
@@ -267,6 +279,12 @@ def test_every_licence_rule_finds_all_its_spellings():
         ("licensed under the LGPL", "lgpl"),
         ("https://joinup.ec.europa.eu/eupl", "eupl"),
         ("placed in the public -- domain", "public-domain"),
+        ("CC-BY-SA 4.0", "cc-by-sa"),
+        ("BSD 3-Clause License", "bsd"),
+        ("Licensed under GPLv3", "gpl"),
+        ("License: MIT", "mit"),
+        ("Apache-2.0", "apache"),
+        ("This program is free software; you can redistribute it and/or modify it", "gpl"),
     ],
 )
 def test_licence_spellings(text, label):

@@ -64,18 +64,30 @@ def near_fingerprints(distinct: DataFrame, radius: int = 3, blocks: int = 6) ->
     return left.join(right, ["table", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def _count_up_to(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are at most `value`, found in steps of 100 and then one by one."""
+
+    def among(numbers: list[int]) -> Column:
+        return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+    coarse = bounds[99::100]
+    whole = 100 * F.size(F.filter(among(coarse), lambda b: b <= value)) if coarse else F.lit(0)
+    rest = F.slice(among(bounds), whole + 1, 100)
+    return whole + F.size(F.filter(rest, lambda b: b <= value))
+
+
 def with_next_document(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(place, id, text, next_id, next_text): each text with the one of the next id, the last with the first.
 
-    Ids are dealt into at most 10,000 ranges. The first document of a range also stands at the end of
+    Ids are dealt into at most 10,000 ranges that hold about equally many documents. The first document of a range also stands at the end of
     the range before, so every task only sorts its own. Repeated ids follow each other by text;
     nulls come first. `place` numbers the rows.
     """
     source = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    low, high, count = source.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
-    ranges = max(1, min(10_000, count // 1000))
-    width = max(1, ((high or 0) - (low or 0)) // ranges + 1)
-    bucket = F.coalesce(F.floor((F.col("id") - F.lit(low or 0)) / F.lit(width)).cast("int"), F.lit(-1))
+    ranges = max(2, min(10_000, source.count() // 1000))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(source.agg(F.percentile_approx("id", shares, 10 * ranges)).first()[0] or [0]))
+    bucket = F.when(F.col("id").isNull(), -1).otherwise(_count_up_to(F.col("id"), bounds))
     heads = source.select("id", bucket.alias("bucket")).groupBy("bucket").agg(F.min("id").alias("head"))
     by_bucket = Window.partitionBy(F.lit(0)).orderBy("bucket")
     heads = heads.withColumn("before", F.lag("bucket").over(by_bucket))
@@ -136,6 +148,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fingerprint", (F.col("copies") - 1 + F.coalesce("around", F.lit(0))).alias("n_near")
     )
     following = prints.groupBy(F.col("h").alias("next_h")).agg(F.min("fingerprint").alias("next_fingerprint"))
+    # Written first, these tables do not tie the joins to their own keys, so the copies of a text can be split.
+    counts, following = written(counts, "near-counts"), written(following, "next-fingerprints")
 
     def likeness(other: str) -> Column:
         return 1 - F.bit_count(F.col("fingerprint").bitwiseXOR(F.col(other))) / F.lit(64.0)

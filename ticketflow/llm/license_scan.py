@@ -37,7 +37,7 @@ LICENCES = {
     "gfdl": (r"gnu free documentation licen[sc]e", r"gfdl", r"gnu org licenses fdl"),
     "apache": (r"apache (?:software )?licen[sc]e", r"apache", r"apache org licenses"),
     "mit": (r"(?:mit|expat) licen[sc]e", r"mit", r"opensource org licenses mit"),
-    "bsd": (r"(?:(?:[234] clause|new|modified|simplified) )?bsd licen[sc]e", r"bsd", r"opensource org licenses bsd"),
+    "bsd": (r"(?:(?:[0234] clause|new|modified|simplified) )?bsd (?:[0234] clause )?licen[sc]e", r"bsd", r"opensource org licenses bsd"),
     "isc": (r"isc licen[sc]e", r"isc", r"opensource org licenses isc"),
     "mpl": (r"mozilla public licen[sc]e", r"mpl", r"mozilla org mpl"),
     "epl": (r"eclipse public licen[sc]e", r"epl", r"eclipse org legal epl"),
@@ -107,27 +107,65 @@ TITLE_KEYWORDS = {
     "cc-by-nc-nd": "creative commons attribution non no",
 }
 
-#: Sentences that state a licence without its name.
-NOTICES = {
-    "mit": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "bsd": r"redistribution and use in source and binary forms with or without modification are permitted",
-    "isc": r"permission to use copy modify and or distribute this software for any purpose with or without fee",
-    "gpl": r"under the terms of the gnu general public licen[sc]e",
-    "public-domain": r"(?:dedicated|released|placed) (?:to|into|in) the public domain",
-    "proprietary": r"all rights reserved",
-}
-
-#: The same for the notices.
-NOTICE_KEYWORDS = {
-    "mit": "permission hereby granted",
-    "bsd": "redistribution permitted",
-    "isc": "permission purpose fee",
-    "gpl": "gnu general public",
-    "public-domain": "public domain",
-    "proprietary": "rights reserved",
-}
+#: Identifiers that name a licence without a word beside them, by label, with the keywords of every match.
+IDENTIFIERS = (
+    ("agpl", r"agpl ?v?3(?: 0)?", "agpl"),
+    ("gpl", r"gpl ?v?[123](?: 0)?", "gpl"),
+    ("lgpl", r"lgpl ?v?(?:2(?: [01])?|3(?: 0)?)", "lgpl"),
+    ("gfdl", r"gfdl ?v?1 [123]", "gfdl"),
+    ("apache", r"apache 2 0", "apache 2 0"),
+    ("bsd", r"bsd [0234] clause", "bsd clause"),
+    ("bsd", r"[0234] clause bsd", "bsd clause"),
+    ("mpl", r"mpl ?v?[12] [01]", "mpl"),
+    ("epl", r"epl ?v?[12] 0", "epl"),
+    ("eupl", r"eupl ?v?1 [012]", "eupl"),
+    ("cddl", r"cddl ?v?1 [01]", "cddl"),
+    ("artistic", r"artistic 2 0", "artistic 2 0"),
+    ("boost", r"bsl 1 0", "bsl 1 0"),
+    ("ofl", r"ofl ?v?1 [01]", "ofl"),
+    ("cc0", r"cc0(?: 1 0)?", "cc0"),
+    ("cc-by-sa", r"cc by sa", "cc by sa"),
+    ("cc-by-nd", r"cc by nd", "cc by nd"),
+    ("cc-by-nc", r"cc by nc", "cc by nc"),
+    ("cc-by-nc-sa", r"cc by nc sa", "cc by nc sa"),
+    ("cc-by-nc-nd", r"cc by nc nd", "cc by nc nd"),
+)
+
+#: Sentences from the licences and their notices that state a licence without its name, likewise.
+NOTICES = (
+    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", "permission hereby granted"),
+    ("mit", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "permission notice substantial"),
+    ("boost", r"permission is hereby granted free of charge to any person or organization obtaining a copy", "permission hereby organization"),
+    ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted", "redistribution permitted"),
+    ("bsd", r"redistributions of source code must retain the above copyright notice", "redistributions retain"),
+    ("bsd", r"redistributions in binary form must reproduce the above copyright notice", "redistributions reproduce"),
+    ("isc", r"permission to use copy modify and or distribute this software for any purpose with or without fee", "permission purpose fee"),
+    ("apache", r"you may not use this file except in compliance with the license", "file except compliance"),
+    ("apache", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "unless applicable basis"),
+    ("gpl", r"under the terms of the gnu general public licen[sc]e", "gnu general public"),
+    ("gpl", r"this program is free software you can redistribute it and or modify it", "program free redistribute"),
+    ("lgpl", r"this library is free software you can redistribute it and or modify it", "library free redistribute"),
+    ("gfdl", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[sc]e", "document gnu documentation"),
+    ("mpl", r"this source code form is subject to the terms of the mozilla public licen[sc]e", "source subject mozilla"),
+    ("mpl", r"if a copy of the mpl was not distributed with this file", "copy mpl distributed"),
+    ("epl", r"this program and the accompanying materials are made available under the terms of the eclipse public licen[sc]e", "accompanying materials eclipse"),
+    ("cddl", r"the contents of this file are subject to the terms of the common development and distribution licen[sc]e", "contents development distribution"),
+    ("artistic", r"the intent of this document is to state the conditions under which a package may be copied", "intent conditions package"),
+    ("zlib", r"the origin of this software must not be misrepresented", "origin misrepresented"),
+    ("zlib", r"altered source versions must be plainly marked as such", "altered plainly marked"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered public domain"),
+    ("wtfpl", r"you just do what the fuck you want to", "just fuck want"),
+    ("ofl", r"this font software is licensed under the sil open font licen[sc]e", "font sil open"),
+    ("cc0", r"waived all copyright and related or neighboring rights", "waived copyright neighboring"),
+    ("json", r"the software shall be used for good not evil", "shall good evil"),
+    ("beerware", r"you can buy me a beer in return", "buy beer return"),
+    ("public-domain", r"(?:dedicated|released|placed) (?:to|into|in) the public domain", "public domain"),
+    ("proprietary", r"all rights reserved", "rights reserved"),
+)
 
 _VERSION = r"(?: (?:version |v)?[1-4](?: [0-9])?)?"
+#: After a short name the version may be part of the word, as in GPLv3.
+_SHORT_VERSION = r"(?: ?(?:version |v ?)?[1-4](?: [0-9])?)?"
 
 
 @dataclass(frozen=True)
@@ -143,7 +181,7 @@ class Rule:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All signatures, highest priority first: six per licence, and the notices."""
+    """All signatures, highest priority first: those made from every licence's names, identifiers and notices."""
     made = []
 
     def add(label: str, priority: int, pattern: str, keywords: str, score: float) -> None:
@@ -155,12 +193,15 @@ def rules() -> tuple[Rule, ...]:
         add(label, 6, rf"spdx license identifier {short}{_VERSION}(?: only| or later)?", f"spdx {short}", 1.0)
         add(label, 5, rf"(?:https? )?(?:www )?{link}{_VERSION}", link, 0.95)
         add(label, 4, rf"(?:licen[sc]ed|released|distributed|available) under (?:the |an? )?(?:terms of the )?{title}{_VERSION}", full, 0.95)
-        add(label, 4, rf"licen[sc]ed under (?:the |an? )?{short}{_VERSION}(?: licen[sc]e)?", f"licen {short}", 0.9)
+        add(label, 4, rf"licen[sc]ed under (?:the |an? )?{short}{_SHORT_VERSION}(?: licen[sc]e)?", f"licen {short}", 0.9)
         add(label, 3, rf"{title}{_VERSION}", full, 0.8)
-        add(label, 2, rf"{short}{_VERSION} licen[sc]e", f"licen {short}", 0.6)
-    for label, notice in NOTICES.items():
+        add(label, 2, rf"{short}{_SHORT_VERSION} licen[sc]e", f"licen {short}", 0.6)
+        add(label, 2, rf"licen[sc]e(?: type| name| is)? {short}{_SHORT_VERSION}", f"licen {short}", 0.6)
+    for label, identifier, keywords in IDENTIFIERS:
+        add(label, 2, identifier, keywords, 0.6)
+    for label, notice, keywords in NOTICES:
         weak = label == "proprietary"
-        add(label, 1 if weak else 3, notice, NOTICE_KEYWORDS[label], 0.3 if weak else 0.9)
+        add(label, 1 if weak else 3, notice, keywords, 0.3 if weak else 0.9)
     return tuple(sorted(made, key=lambda r: -r.priority))
 
 
