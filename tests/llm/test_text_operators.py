@@ -333,6 +333,17 @@ def test_packing_takes_every_match_before_others():
     assert {doc % 2 for doc, _, _ in windows[0]} == {0} and len(windows[0]) == 32
 
 
+def test_packing_keeps_copies_of_a_text_apart():
+    # Sixty texts made up for the test, each there three times; a window holds eight.
+    pick = np.random.default_rng(3)
+    texts = [np.append(pick.integers(1, 50, 15), 60 + i) for i in range(60)]
+    same = np.repeat(np.arange(60), 3)
+    windows = list(packing._fill([texts[i] for i in same], np.ones(200, np.float32), 128, same))
+    assert sum(n for w in windows for _, _, n in w) == 180 * 16
+    crowded = [w for w in windows if len({same[doc] for doc, _, _ in w}) < len({doc for doc, _, _ in w})]
+    assert len(crowded) <= 1  # the last window takes what is left
+
+
 def test_packing_searches_with_all_terms():
     # The first and the last remainder share only the most common term.
     rests = [np.arange(1, 41), np.arange(41, 81), np.arange(80, 120)]

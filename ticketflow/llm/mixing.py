@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, source: str = "source", blocks: int = 256, seed
     rows count as documents of their own and move together. An empty table gives an empty mixture.
     """
     names = {n: free_name(docs, f"_{n}") for n in ("source", "block", "epoch", "place", "weight")}
-    plan = mixing_plan(docs, source, blocks=blocks, seed=seed, **target).toDF(*names.values())
+    # Written first, the plan has a known size: a small one is sent to the texts, which then stay where they are.
+    plan = written(mixing_plan(docs, source, blocks=blocks, seed=seed, **target), "mixing-plan").toDF(*names.values())
     key = free_name(docs, "_row_block")
     dealt = docs.withColumn(key, _block(docs, blocks, seed))
     on = dealt[source].eqNullSafe(plan[names["source"]]) & (dealt[key] == plan[names["block"]])

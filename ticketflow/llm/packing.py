@@ -5,8 +5,10 @@ last part shorter than a window, is packed with others. Remainders are sorted by
 and dealt into shards of bounded size. Every shard has a BM25 inverted index over token ids, with
 document frequencies of the whole corpus. A seed remainder opens a window and retrieves the unused
 remainders of its shard that share any term with it, best first, until the window is full; the one
-that no longer fits is cut, and its rest seeds the next window. So all windows are full but the last of a shard, which is split into
-sequences whose lengths are powers of two and need no padding either.
+that no longer fits is cut, and its rest seeds the next window. Copies of a text, the best matches of
+all, would teach a model to repeat itself: a window takes only one of them as long as others are left.
+All windows are full but the last of a shard, which is split into sequences whose lengths are powers
+of two and need no padding either.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,13 +111,14 @@ def tokenized(docs: DataFrame, tokenizer: str, window: int, doc_id: str = "doc_i
                 rest = ids[len(heads) * window :]
                 wide = bool(len(rest)) and int(rest.max()) >= 1 << 16
                 code = rest.astype("<u4" if wide else "<u2").tobytes()
-                rows.append((key, row, len(ids), heads, wide, code, _sketch(rest) if len(rest) else 0))
+                sketch = _sketch(rest) if len(rest) else 0
+                rows.append((key, row, len(ids), heads, wide, code, sketch, xxhash.xxh64_intdigest(ids.tobytes()) >> 1))
                 row += 1
-            yield pd.DataFrame(rows, columns=["id", "row", "tokens", "heads", "wide", "rest", "sketch"])
+            yield pd.DataFrame(rows, columns=["id", "row", "tokens", "heads", "wide", "rest", "sketch", "digest"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(
-        encode, f"id {kind}, row long, tokens long, heads array<long>, wide boolean, rest binary, sketch long"
+        encode, f"id {kind}, row long, tokens long, heads array<long>, wide boolean, rest binary, sketch long, digest long"
     )
 
 
@@ -180,15 +184,31 @@ class _Index:
             some *= 4
 
 
-def _fill(rests: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Windows as lists of (remainder, start in it, length); only the last may be short."""
+def _fill(
+    rests: list[np.ndarray], idf: np.ndarray, window: int, same: np.ndarray | None = None
+) -> Iterator[list[tuple[int, int, int]]]:
+    """Windows as lists of (remainder, start in it, length); only the last may be short.
+
+    Remainders with equal numbers in `same` are of copies of one text.
+    """
     index, unused, start = _Index(rests, idf), np.ones(len(rests), bool), np.zeros(len(rests), int)
-    waiting, next_free, seed = iter(range(len(rests))), None, None
+    same = np.arange(len(rests)) if same is None else same
+    next_free, seed, first = None, None, 0
     pieces: list[tuple[int, int, int]] = []
+    inside: set[int] = set()
+
+    def waiting() -> int | None:
+        """The next unused remainder, one without a copy in the open window if there is any."""
+        nonlocal first
+        while first < len(rests) and not unused[first]:
+            first += 1
+        apart = (i for i in range(first, len(rests)) if unused[i] and same[i] not in inside)
+        return next(apart, first if first < len(rests) else None)
+
     room = window
     while True:
         if seed is None:
-            seed = next((i for i in waiting if unused[i]), None)
+            seed = waiting()
             if seed is None:
                 break
         unused[seed] = False
@@ -198,7 +218,7 @@ def _fill(rests: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[lis
             if not queue:
                 if found is None:
                     found = index.neighbours(seed, unused)
-                next_free = next(found, None)
+                next_free = next((i for i in found if same[i] not in inside), None)
                 if next_free is None:
                     break
                 unused[next_free] = False
@@ -206,6 +226,7 @@ def _fill(rests: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[lis
             doc = queue.pop()
             length = min(room, len(rests[doc]) - start[doc])
             pieces.append((doc, int(start[doc]), int(length)))
+            inside.add(same[doc])
             start[doc] += length
             room -= length
             if start[doc] < len(rests[doc]):
@@ -213,7 +234,7 @@ def _fill(rests: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator[lis
         seed = leftover
         if room == 0:
             yield pieces
-            pieces, room = [], window
+            pieces, room, inside = [], window, set()
     if pieces:
         yield pieces
 
@@ -264,7 +285,8 @@ def pack_documents(
         rests = [_ids(c, w) for c, w in zip(rows["rest"], rows["wide"])]
         done = np.array([len(h) * window for h in rows["heads"]])
         held = [i for i, r in enumerate(rests) if len(r)]
-        for pieces in _fill([rests[i] for i in held], idf, window) if held else ():
+        same = rows["digest"].to_numpy()[held]
+        for pieces in _fill([rests[i] for i in held], idf, window, same) if held else ():
             full = sum(n for _, _, n in pieces) == window
             for part in [pieces] if full else _without_padding(pieces):
                 offset = 0
@@ -293,7 +315,7 @@ def pack_documents(
 
     kind = docs.schema[doc_id].dataType.simpleString()
     ordered = encoded.repartitionByRange("sketch", "row").sortWithinPartitions("sketch", "row")
-    packed = ordered.select("id", "tokens", "heads", "wide", "rest").mapInPandas(
+    packed = ordered.select("id", "tokens", "heads", "wide", "rest", "digest").mapInPandas(
         pack, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     )
     return packed.withColumnRenamed("id", doc_id)
