@@ -202,8 +202,10 @@ def _fill(
         nonlocal first
         while first < len(rests) and not unused[first]:
             first += 1
-        apart = (i for i in range(first, len(rests)) if unused[i] and same[i] not in inside)
-        return next(apart, first if first < len(rests) else None)
+        if first == len(rests) or same[first] not in inside:
+            return first if first < len(rests) else None
+        apart = np.flatnonzero(unused & ~np.isin(same, list(inside)))
+        return int(apart[0]) if len(apart) else first
 
     room = window
     while True:
@@ -217,7 +219,7 @@ def _fill(
         while room and leftover is None:
             if not queue:
                 if found is None:
-                    found = index.neighbours(seed, unused)
+                    found = index.neighbours(seed, unused & (same != same[seed]))
                 next_free = next((i for i in found if same[i] not in inside), None)
                 if next_free is None:
                     break
