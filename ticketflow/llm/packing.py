@@ -193,27 +193,35 @@ def _fill(
     """
     index, unused, start = _Index(rests, idf), np.ones(len(rests), bool), np.zeros(len(rests), int)
     same = np.arange(len(rests)) if same is None else same
-    next_free, seed, first = None, None, 0
+    copies = np.unique(same, return_inverse=True)[1]
+    left = np.bincount(copies)
+    next_free, seed = None, None
     pieces: list[tuple[int, int, int]] = []
     inside: set[int] = set()
 
     def waiting() -> int | None:
-        """The next unused remainder, one without a copy in the open window if there is any."""
-        nonlocal first
-        while first < len(rests) and not unused[first]:
-            first += 1
-        if first == len(rests) or same[first] not in inside:
-            return first if first < len(rests) else None
-        apart = np.flatnonzero(unused & ~np.isin(same, list(inside)))
-        return int(apart[0]) if len(apart) else first
+        """An unused remainder, one without a copy in the open window if there is any.
+
+        The text with the most copies left goes first, so that they don't pile up at the end.
+        """
+        some = np.flatnonzero(unused)
+        apart = some[~np.isin(same[some], list(inside))] if inside else some
+        some = apart if len(apart) else some
+        return int(some[np.argmax(left[copies[some]])]) if len(some) else None
 
     room = window
+
+    def take(doc: int) -> None:
+        if unused[doc]:
+            unused[doc] = False
+            left[copies[doc]] -= 1
+
     while True:
         if seed is None:
             seed = waiting()
             if seed is None:
                 break
-        unused[seed] = False
+        take(seed)
         queue, leftover = [seed], None
         found = None
         while room and leftover is None:
@@ -223,7 +231,7 @@ def _fill(
                 next_free = next((i for i in found if same[i] not in inside), None)
                 if next_free is None:
                     break
-                unused[next_free] = False
+                take(next_free)
                 queue.append(next_free)
             doc = queue.pop()
             length = min(room, len(rests[doc]) - start[doc])
