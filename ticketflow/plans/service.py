@@ -1,8 +1,8 @@
-"""Service reports: response times, waiting customers, overrun limits, time to resolution."""
+"""Service reports: response and waiting times, deadlines, overrun limits, time to resolution, issue surges."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketflow.operators.joins import split_join
@@ -16,6 +16,7 @@ from ticketflow.sources.files import export_result, read_result
 
 FINISHED = ("Resolved", "Closed")
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 def _finished() -> Column:
@@ -156,6 +157,104 @@ def time_to_resolution_curve(spark: SparkSession, root: str) -> DataFrame:
     return survival_curve(durations.where((F.col("hours") > 0) & ~F.isnan("hours")).checkpoint())
 
 
+def _sums_of_gap(before: Column, message: Column) -> list[Column]:
+    """Sums of what the time between two messages adds: waiting for the agent, for the customer, answers."""
+    gap = message["at"] - before["at"]
+    parts = {
+        "agent": F.when(~before["reply"], gap),
+        "customer": F.when(before["reply"], gap),
+        "answers": F.when(~before["reply"] & message["reply"], 1),
+    }
+    return [F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in parts.items()]
+
+
+def waiting_times(tickets: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per ticket with messages: hours spent waiting for the agent and for the customer, and answers.
+
+    A ticket waits for the agent from its creation and after every customer message, and for the
+    customer after every agent reply. The messages of each day are added up first. One row per day
+    is then enough to bridge the time between days, however many messages a ticket has.
+    """
+    sent = messages.where(F.col("kind").isin("agent_reply", "customer_message")).dropDuplicates(["message_id"])
+    sent = split_join(
+        sent.select("ticket_id", "message_id", "sent_at", "kind"), tickets.select("ticket_id", "created_at"), ["ticket_id"]
+    ).where(F.col("sent_at") >= F.col("created_at"))
+    at = F.unix_micros("sent_at")
+    rows = sent.select(
+        "ticket_id",
+        F.unix_micros("created_at").alias("created"),
+        F.floor(at / _MICROS_PER_DAY).alias("day"),
+        F.struct(at.alias("at"), "message_id", (F.col("kind") == "agent_reply").alias("reply")).alias("message"),
+    )
+    earlier = F.lag("message").over(Window.partitionBy("ticket_id", "day").orderBy("message"))
+    days = rows.withColumn("before", earlier).groupBy("ticket_id", "created", "day").agg(
+        F.min("message").alias("first"), F.max("message").alias("last"), *_sums_of_gap(F.col("before"), F.col("message"))
+    )
+    creation = F.struct(
+        F.col("created").alias("at"), F.lit(None).cast("long").alias("message_id"), F.lit(False).alias("reply")
+    )
+    day_before = F.lag("last").over(Window.partitionBy("ticket_id").orderBy("day"))
+    bridged = days.withColumn("before", F.coalesce(day_before, creation))
+    agent, customer, answers = _sums_of_gap(F.col("before"), F.col("first"))
+    return bridged.groupBy("ticket_id").agg(
+        ((F.sum("agent") + agent) / _MICROS_PER_HOUR).alias("agent_hours"),
+        ((F.sum("customer") + customer) / _MICROS_PER_HOUR).alias("customer_hours"),
+        (F.sum("answers") + answers).alias("answers"),
+    )
+
+
+def ticket_wait_split(spark: SparkSession, root: str) -> DataFrame:
+    """What holds tickets up: the hours each waited for the agent and for the customer."""
+    return waiting_times(state_of(spark, root, ["ticket_id", "created_at"]), table(spark, root, "ticket_messages"))
+
+
+def open_sla_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    """Unfinished tickets with the time by which their plan wants them resolved, overdue ones included.
+
+    The hours left count from the latest upload notification, the time up to which tickets are known.
+    """
+    tickets = state_of(spark, root, ["ticket_id", "created_at", "priority", "status", "sla_plan", "assigned_agent"])
+    limits = table(spark, root, "sla_plans").where(F.col("limit_hours").isNotNull())
+    now = table(spark, root, "uploads").agg(F.max(F.unix_micros("event_time"))).first()[0]
+    due = F.unix_micros("created_at") + F.round(F.col("limit_hours") * _MICROS_PER_HOUR).cast("long")
+    planned = tickets.where(~_finished()).join(limits, F.col("sla_plan") == F.col("plan_name"))
+    return planned.where(F.col("created_at").isNotNull()).select(
+        "ticket_id",
+        "priority",
+        "sla_plan",
+        "assigned_agent",
+        F.timestamp_micros(due).alias("due_at"),
+        ((due - F.lit(now).cast("long")) / _MICROS_PER_HOUR).alias("hours_left"),
+    )
+
+
+def surges(daily: DataFrame, history_days: int = 28, deviations: float = 3.0) -> DataFrame:
+    """Days of (issue_type, created_date, tickets) with far more tickets than the days before let expect.
+
+    Counts of independent tickets spread by about the square root of their mean, so a surge exceeds the
+    mean of the last `history_days` days by `deviations` times that. Days with less history are left
+    out. An issue type has one row per day, so its window stays small whatever the number of tickets.
+    """
+    first = daily.agg(F.min("created_date")).first()[0]
+    day = F.unix_date("created_date")
+    past = Window.partitionBy("issue_type").orderBy(day).rangeBetween(-history_days, -1)
+    expected = F.coalesce(F.sum("tickets").over(past), F.lit(0)) / F.lit(float(history_days))
+    return daily.withColumn("expected", expected).where(
+        (F.col("tickets") > F.col("expected") + deviations * F.sqrt(F.col("expected") + 1))
+        & (F.col("created_date") >= F.date_add(F.lit(first).cast("date"), history_days))
+    )
+
+
+def issue_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an issue type gets far more tickets than in the four weeks before."""
+    tickets = state_of(spark, root, ["issue_type", "created_at"]).where(F.col("created_at").isNotNull())
+    # Spellings of one issue differ in case, underscores and outer blanks.
+    issue = F.trim(F.translate(F.lower("issue_type"), "_", " "))
+    counted = tickets.select(issue.alias("issue_type"), F.to_date("created_at").alias("created_date")).where("issue_type != ''")
+    daily = counted.groupBy("issue_type", "created_date").agg(F.count(F.lit(1)).alias("tickets"))
+    return surges(daily.checkpoint())
+
+
 # Reference SQL (DuckDB) over the input tables registered as views.
 FIRST_RESPONSE_SQL = f"""
 WITH t AS ({CURRENT_STATE_SQL}),
@@ -199,3 +298,31 @@ r AS (SELECT *, sum(n) OVER (PARTITION BY priority ORDER BY hours DESC) AS at_ri
 SELECT priority, hours, CAST(at_risk AS BIGINT) AS at_risk, finished,
        product(1 - finished / at_risk) OVER (PARTITION BY priority ORDER BY hours) AS share_open
 FROM r WHERE finished > 0"""
+WAIT_SPLIT_SQL = f"""
+WITH t AS ({CURRENT_STATE_SQL}),
+m AS (SELECT DISTINCT message_id, ticket_id, sent_at::TIMESTAMP AS sent_at, kind FROM ticket_messages
+      WHERE kind IN ('agent_reply', 'customer_message')),
+g AS (SELECT t.ticket_id, m.kind, coalesce(lag(m.kind) OVER w, 'customer_message') AS before,
+             date_diff('microsecond', coalesce(lag(m.sent_at) OVER w, t.created_at), m.sent_at) / 3600000000.0 AS h
+      FROM t JOIN m ON m.ticket_id = t.ticket_id AND m.sent_at >= t.created_at
+      WINDOW w AS (PARTITION BY t.ticket_id ORDER BY m.sent_at, m.message_id))
+SELECT ticket_id, coalesce(sum(h) FILTER (WHERE before = 'customer_message'), 0) AS agent_hours,
+       coalesce(sum(h) FILTER (WHERE before = 'agent_reply'), 0) AS customer_hours,
+       count(*) FILTER (WHERE before = 'customer_message' AND kind = 'agent_reply') AS answers
+FROM g GROUP BY ticket_id"""
+OPEN_DEADLINES_SQL = f"""
+SELECT t.ticket_id, t.priority, t.sla_plan, t.assigned_agent,
+       t.created_at + to_microseconds(CAST(p.limit_hours * 3600000000 AS BIGINT)) AS due_at,
+       date_diff('microsecond', (SELECT max(event_time)::TIMESTAMP FROM uploads), t.created_at) / 3600000000.0
+         + p.limit_hours AS hours_left
+FROM ({CURRENT_STATE_SQL}) t JOIN sla_plans p ON p.plan_name = t.sla_plan
+WHERE t.created_at IS NOT NULL AND p.limit_hours IS NOT NULL
+  AND (t.status IS NULL OR t.status NOT IN ('Resolved', 'Closed'))"""
+ISSUE_SURGES_SQL = f"""
+WITH t AS (SELECT trim(replace(lower(issue_type), '_', ' '), ' ') AS issue_type, created_at::DATE AS created_date
+           FROM ({CURRENT_STATE_SQL}) WHERE created_at IS NOT NULL),
+d AS (SELECT issue_type, created_date, count(*) AS tickets FROM t WHERE issue_type != '' GROUP BY ALL),
+e AS (SELECT d.*, (SELECT coalesce(sum(p.tickets), 0) / 28.0 FROM d p WHERE p.issue_type = d.issue_type
+                   AND p.created_date BETWEEN d.created_date - 28 AND d.created_date - 1) AS expected FROM d)
+SELECT issue_type, created_date, tickets, expected FROM e
+WHERE tickets > expected + 3 * sqrt(expected + 1) AND created_date >= (SELECT min(created_date) + 28 FROM d)"""
