@@ -368,6 +368,26 @@ def test_archive_round_trip_and_lookup(spark):
     assert warc_archive.read_archive(warc_archive.write_archive(frame.limit(0))).count() == 0
 
 
+def test_look_up_over_many_blocks_and_files(spark):
+    """Sites with one capture up to many, so that a key fills several blocks or shares one."""
+    pages = [(100 * n + i, f"http://site{n}.org/", f"page {n} {i}") for n in range(12) for i in range(1 + n * n % 11)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    directory = warc_archive.write_archive(frame, block_keys=4, file_bytes=2000)
+    assert directory.count() > 12 and directory.select("warc_file").distinct().count() > 3
+    assert {r.page_id for r in warc_archive.read_archive(directory).where("intact").collect()} == {p[0] for p in pages}
+    asked = [(f"https://www.site{n}.org/",) for n in (0, 3, 7, 11, 99)]
+    found = warc_archive.look_up(directory, spark.createDataFrame(asked, "url string")).collect()
+    assert sorted(r.page_id for r in found) == sorted(p[0] for p in pages if p[0] // 100 in (0, 3, 7, 11))
+
+
+def test_damaged_payload_is_told():
+    """A record with one letter of its payload changed for the test."""
+    record = warc_archive._record(1, "http://a.org/", "plain text", None, False)
+    assert warc_archive.parse_record(record)["intact"]
+    damaged = warc_archive.parse_record(record.replace(b"plain", b"plane"))
+    assert not damaged["intact"] and damaged["payload_digest"] == warc_archive.payload_digest(b"plane text")
+
+
 def test_quality_classifier_on_the_held_out_fold(spark, sf001, docs):
     from ticketflow.session import table
 

@@ -1,8 +1,8 @@
 """Web archives in WARC files with a two-level capture index.
 
 Pages are sorted by their URL key, the host reversed, so that captures of one site lie together.
-Every task writes one WARC file, each record compressed on its own, and beside it the capture index:
-the sorted keys with the places of their records, in compressed blocks. One row per block, its first
+Every task writes WARC files of bounded size, each record compressed on its own, and beside each file
+its capture index: the sorted keys with the places of their records, in compressed blocks. One row per block, its first
 key and its place, makes up the sparse directory. A lookup searches the directory for the block,
 the block for the key, and reads just the bytes of the record.
 
@@ -29,7 +29,9 @@ from ticketflow.llm.common import written
 from ticketflow.session import run_dir, table
 
 _BLOCK_KEYS = 3000
-_BLOCK_BYTES = 4 << 20
+#: Bound of a block's records before compression, as a reader holds them in memory.
+_BLOCK_BYTES = 16 << 20
+_FILE_BYTES = 1 << 30
 _DATE = "1970-01-01T00:00:00Z"
 
 
@@ -76,7 +78,11 @@ def _headers(block: bytes) -> dict[str, str]:
 
 
 def parse_record(record: bytes) -> dict:
-    """Headers and payload of one uncompressed record; a revisit has no payload of its own."""
+    """Headers and payload of one uncompressed record; a revisit has no payload of its own.
+
+    Size and digest of a response are those of the payload found in it, and `intact` tells whether its
+    headers name the same. A revisit repeats the headers of its response and has no `intact`.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = _headers(head)
     http, _, payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
@@ -85,21 +91,66 @@ def parse_record(record: bytes) -> dict:
         digits = headers.get(field, "").removeprefix("<urn:page:").removesuffix(">")
         return int(digits) if digits else None
 
+    named = headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(_headers(http)["Content-Length"])
+    revisit = headers["WARC-Type"] == "revisit"
+    digest, size = named if revisit else (payload_digest(payload), len(payload))
     return {
         "page_id": page("WARC-Record-ID"),
         "url": headers["WARC-Target-URI"],
         "record_type": headers["WARC-Type"],
-        "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(_headers(http)["Content-Length"]),
+        "payload_digest": digest,
+        "payload_bytes": size,
         "refers_to": page("WARC-Refers-To"),
-        "payload": None if headers["WARC-Type"] == "revisit" else payload,
+        "payload": None if revisit else payload,
+        "intact": None if revisit else (digest, size) == named,
     }
 
 
-def write_archive(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+class _ArchiveFile:
+    """A WARC file in the making, with its index beside it and the directory rows of its blocks."""
+
+    def __init__(self, files: fs.FileSystem, root: str, block_keys: int) -> None:
+        name = f"{root}/{uuid.uuid4().hex}"
+        self.warc, self.index, self.block_keys = f"{name}.warc.gz", f"{name}.cdx.gz", block_keys
+        self.records = files.open_output_stream(self.warc, compression=None)
+        self.keys = files.open_output_stream(self.index, compression=None)
+        self.directory: list[tuple] = []
+        self.block: list[tuple[str, int, int]] = []
+        self.size = self.index_size = self.block_size = 0
+
+    def add(self, key: str, record: bytes) -> None:
+        code = gzip.compress(record, 6)
+        self.records.write(code)
+        self.block.append((key, self.size, len(code)))
+        self.size += len(code)
+        self.block_size += len(record)
+        if len(self.block) >= self.block_keys or self.block_size >= _BLOCK_BYTES:
+            self._close_block()
+
+    def _close_block(self) -> None:
+        code = gzip.compress("\n".join(json.dumps(e) for e in self.block).encode(), 6)
+        self.keys.write(code)
+        self.directory.append((self.block[0][0], self.index, self.index_size, len(code), self.warc))
+        self.index_size += len(code)
+        self.block, self.block_size = [], 0
+
+    def close(self) -> pd.DataFrame:
+        if self.block:
+            self._close_block()
+        self.records.close()
+        self.keys.close()
+        return pd.DataFrame(
+            self.directory, columns=["first_key", "index_file", "index_offset", "index_length", "warc_file"]
+        )
+
+
+def write_archive(
+    pages: DataFrame, least_bytes: int = 0, block_keys: int = _BLOCK_KEYS, file_bytes: int = _FILE_BYTES
+) -> DataFrame:
     """Write WARC files of (page_id, url, html) and their index; return the block directory.
 
-    Payloads shorter than `least_bytes` are always stored as responses. A null page is an empty one,
+    An index block holds at most `block_keys` captures, and a file ends with the record that takes it
+    to `file_bytes`. Payloads shorter than `least_bytes` are always stored as responses. A null page is an empty one,
     a null URL sorts first. Of equal payloads all rows with the smallest id are responses; rows with
     a null id only where no other has one. The directory has first_key, index_file, index_offset,
     index_length and warc_file.
@@ -125,30 +176,17 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
-        name = uuid.uuid4().hex
-        warc, index = f"{root}/{name}.warc.gz", f"{root}/{name}.cdx.gz"
-        directory, block, at, index_at, size = [], [], 0, 0, 0
-        with files.open_output_stream(warc, compression=None) as out, files.open_output_stream(index, compression=None) as keys:
-
-            def close_block() -> None:
-                nonlocal block, index_at, size
-                code = gzip.compress("\n".join(json.dumps(e) for e in block).encode(), 6)
-                keys.write(code)
-                directory.append((block[0][0], index, index_at, len(code), warc))
-                index_at, block, size = index_at + len(code), [], 0
-
-            for batch in batches:
-                for key, page, url, html, original, again in batch.itertuples(index=False):
-                    page, original = (None if pd.isna(x) else int(x) for x in (page, original))
-                    record = gzip.compress(_record(page, url, html, original, again), 6)
-                    out.write(record)
-                    block.append((key, at, len(record)))
-                    at, size = at + len(record), size + len(record)
-                    if len(block) >= _BLOCK_KEYS or size >= _BLOCK_BYTES:
-                        close_block()
-            if block:
-                close_block()
-        yield pd.DataFrame(directory, columns=["first_key", "index_file", "index_offset", "index_length", "warc_file"])
+        file = None
+        for batch in batches:
+            for key, page, url, html, original, again in batch.itertuples(index=False):
+                page, original = (None if pd.isna(x) else int(x) for x in (page, original))
+                file = file or _ArchiveFile(files, root, block_keys)
+                file.add(key, _record(page, url, html, original, again))
+                if file.size >= file_bytes:
+                    yield file.close()
+                    file = None
+        if file:
+            yield file.close()
 
     ordered = ready.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     directory = ordered.mapInPandas(
@@ -163,7 +201,8 @@ def _read(files: fs.FileSystem, path: str, offset: int, length: int) -> bytes:
 
 
 _RECORD = (
-    "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
+    "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary, "
+    "intact boolean"
 )
 
 
@@ -224,4 +263,4 @@ def look_up(directory: DataFrame, urls: DataFrame, most_blocks: int = 1_000_000)
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archive back and list its records."""
     directory = write_archive(table(spark, tables_dir, "pages"))
-    return read_archive(directory).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return read_archive(directory).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
