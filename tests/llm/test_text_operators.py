@@ -105,6 +105,15 @@ def test_line_dedup_matches_plain_python(spark, docs, nothing):
     assert line_dedup.keep_first_lines(nothing).count() == 0
 
 
+def test_headings_stay_and_loose_fragments_go(spark):
+    prose = "This paragraph is long enough to be a full sentence of text."
+    text = f"How to begin\n{prose}\nWhat comes next here\n\n{prose}\nhome about contact\nnews shop help\n{prose[:-1]}\nlast words here"
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = quality_rules.judge_documents(frame).first()
+    assert got.clean_text == f"How to begin\n{prose}\nWhat comes next here\n\n{prose}\n{prose[:-1]}"
+    assert got.lost_words == 9
+
+
 def plain_simhash(text):
     w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(w[i : i + 3]) for i in range(max(1, len(w) - 2))] if w else []

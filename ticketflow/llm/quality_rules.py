@@ -2,8 +2,8 @@
 
 Each line meets three rules:
 
-* punctuation: it may not be a short fragment without a closing mark, nor carry symbols or doubled
-  marks on most of its words;
+* punctuation: it may not be a short fragment without a closing mark, unless it heads a paragraph, nor
+  carry symbols or doubled marks on most of its words;
 * navigation: it may not be a row of menu entries split by separators;
 * boilerplate: it may not be a stock phrase of web pages, nor mostly repeat the word before.
 
@@ -78,9 +78,16 @@ def _repeated_words(words: Column) -> Column:
     return F.when(whole == 0, F.lit(0).cast("long")).otherwise(let(F.slice(eights, 1, whole), count))
 
 
-def _line_fails(line: Column, n_words: Column, marked: Column) -> Column:
+def _heads_paragraph(lines: Column, i: Column) -> Column:
+    """Whether a full sentence line follows line `i`, directly or after one blank line."""
+    after = F.get(lines, i + 1)
+    after = F.when(F.size(after["words"]) == 0, F.get(lines, i + 2)).otherwise(after)
+    return F.coalesce((F.size(after["words"]) >= 10) & after["line"].rlike(CLOSING_MARK), F.lit(False))
+
+
+def _line_fails(line: Column, n_words: Column, marked: Column, heading: Column) -> Column:
     """Whether a line with words breaks a rule; `marked` is false for texts without any mark or separator."""
-    fragment = (n_words > 2) & (n_words < 10) & ~line.rlike(CLOSING_MARK)
+    fragment = (n_words > 2) & (n_words < 10) & ~line.rlike(CLOSING_MARK) & ~heading
     symbols = F.regexp_count(line, F.lit(SYMBOL_WORD)) * 2 > n_words
     menu = F.regexp_count(line, F.lit(SEPARATOR)) * 4 > n_words
     stutter = F.regexp_count(line, F.lit(REPEATED_WORD)) * 3 > n_words
@@ -97,10 +104,12 @@ def _measures(text: Column) -> Column:
     def of_lines(lines: Column, marked: Column, n_symbols: Column) -> Column:
         judged = F.transform(
             lines,
-            lambda x: let(
+            lambda x, i: let(
                 F.size(x["words"]),
                 lambda n: F.struct(
-                    x["line"].alias("line"), n.alias("n"), _line_fails(x["line"], n, marked).alias("fails")
+                    x["line"].alias("line"),
+                    n.alias("n"),
+                    _line_fails(x["line"], n, marked, _heads_paragraph(lines, i)).alias("fails"),
                 ),
             ),
         )
