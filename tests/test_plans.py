@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root
+from ticketflow.llm import simhash_dedup
 from ticketflow.plans import etl, reports, state
 
 
@@ -38,3 +41,13 @@ def test_latest_state_reads_only_the_columns_of_the_report(spark):
     plan = _plan(state.customer_top_k(spark, os.path.join(data_root(), "sf0.001")))
     read = [x.split("\n")[0] for x in plan.split("ReadSchema: ")[1:]]
     assert "struct<ticket_id:string,customer_id:string,upload_id:bigint>" in read
+
+
+def _entries(spark, ids: str):
+    """Few rows, each of which is exploded into many; made up for the test."""
+    return spark.range(50).select(F.col("id").alias(ids))
+
+
+def test_fingerprint_pairs_are_not_broadcast(spark):
+    plan = _plan(simhash_dedup.linked_fingerprints(_entries(spark, "fingerprint")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

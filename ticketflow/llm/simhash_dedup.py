@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.llm.common import free_name, written
+from ticketflow.operators.joins import shuffled_join
 from ticketflow.operators.similarity import connected_components
 from ticketflow.session import table
 
@@ -88,7 +89,7 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame
     right = distinct.select(F.col("fingerprint").alias("dst"), F.explode(ones).alias("v")).select("dst", "v.*")
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance
     once = (F.col("kind") % 128 != 0) | (F.col("src") < F.col("dst"))
-    return left.join(right, ["kind", "key"]).where(once & near).select("src", "dst")
+    return shuffled_join(left, right, ["kind", "key"]).where(once & near).select("src", "dst")
 
 
 def _components(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
