@@ -16,6 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketflow.operators.joins import shuffled_join
 from ticketflow.session import run_dir
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -134,14 +135,14 @@ def connected_components(
     )
     labels = written(both.select("v").distinct().withColumn("label", F.col("v")), "labels-0")
     for n in count(1):
-        offers = both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "offer"), "u")
+        offers = shuffled_join(both, labels.withColumnRenamed("v", "u").withColumnRenamed("label", "offer"), "u")
         best = offers.groupBy("v").agg(F.min("offer").alias("offer"))
-        spread = labels.join(best, "v", "left").select(
+        spread = shuffled_join(labels, best, "v", "left").select(
             "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
         )
         parents = labels.select(F.col("v").alias("label"), F.col("label").alias("_grand"))
         jumped = written(
-            spread.join(parents, "label", "left").select(
+            shuffled_join(spread, parents, "label", "left").select(
                 "v", F.least("label", F.coalesce("_grand", "label")).alias("label"), "_old"
             ),
             f"labels-{n}",
