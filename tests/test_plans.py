@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from ticketflow.llm import simhash_dedup
+from ticketflow.operators.joins import split_join
 from ticketflow.plans import etl, reports, state
 
 
@@ -51,3 +52,9 @@ def _entries(spark, ids: str):
 def test_fingerprint_pairs_are_not_broadcast(spark):
     plan = _plan(simhash_dedup.linked_fingerprints(_entries(spark, "fingerprint")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_copies_are_matched_without_a_broadcast(spark):
+    rows = _entries(spark, "k")
+    plan = _plan(split_join(rows, rows.groupBy("k").count(), ["k"]))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
