@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from ticketflow.llm import simhash_dedup
 from ticketflow.operators.joins import split_join
+from ticketflow.operators.similarity import near_duplicate_pairs
 from ticketflow.plans import etl, reports, state
 
 
@@ -58,3 +59,10 @@ def test_copies_are_matched_without_a_broadcast(spark):
     rows = _entries(spark, "k")
     plan = _plan(split_join(rows, rows.groupBy("k").count(), ["k"]))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_near_duplicate_pairs_are_not_broadcast(spark):
+    terms = F.split(F.lit("my printer is on fire"), " ").alias("terms")
+    docs = _entries(spark, "id").select(F.col("id").cast("string").alias("id"), F.lit("c").alias("k"), F.timestamp_seconds("id").alias("t"), terms)
+    plan = _plan(near_duplicate_pairs(docs, "id", "k", "t", "terms"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
