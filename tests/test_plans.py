@@ -10,7 +10,7 @@ from tests.conftest import data_root
 from ticketflow.llm import simhash_dedup
 from ticketflow.operators.joins import split_join
 from ticketflow.operators.similarity import near_duplicate_pairs
-from ticketflow.plans import etl, reports, state
+from ticketflow.plans import etl, reports, state, text
 
 
 def _plan(df) -> str:
@@ -66,3 +66,10 @@ def test_near_duplicate_pairs_are_not_broadcast(spark):
     docs = _entries(spark, "id").select(F.col("id").cast("string").alias("id"), F.lit("c").alias("k"), F.timestamp_seconds("id").alias("t"), terms)
     plan = _plan(near_duplicate_pairs(docs, "id", "k", "t", "terms"))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_term_counts_shuffle_only_counts(spark):
+    terms = F.split(F.lit("no no yes"), " ").alias("terms")
+    counts = text.term_counts(_entries(spark, "ticket_id").select("ticket_id", terms))
+    assert _plan(counts).count("Exchange") == 1
+    assert {tuple(r) for r in counts.collect()} == {("no", 50, 100), ("yes", 50, 50)}
