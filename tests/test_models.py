@@ -6,10 +6,12 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from ticketflow.plans import models
 from ticketflow.plans.state import state_of
+from ticketflow.schema import TICKETS_SCHEMA, UPLOADS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +68,14 @@ def test_breach_risk_auc(spark, folder):
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     auc = wins / (len(pos) * len(neg))
     assert auc >= 0.70, auc
+
+
+def test_training_data_comes_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    tickets = spark.range(1000).selectExpr("concat('T', id) AS ticket_id", "1L AS upload_id")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in TICKETS_SCHEMA if f.name not in tickets.columns}
+    tickets.withColumns(absent).select(*TICKETS_SCHEMA.names).write.parquet(str(tmp_path / "tickets.parquet"))
+    spark.createDataFrame([], UPLOADS_SCHEMA).write.parquet(str(tmp_path / "uploads.parquet"))
+    monkeypatch.setattr(models, "_PART_ROWS", 20)
+    frame = models._creation_frame(spark, str(tmp_path))
+    sizes = frame.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) <= 40

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ticketflow.functions.text import TERM_PATTERN
 from ticketflow.plans.state import state_of
 from ticketflow.rules import DOCUMENTED
+from ticketflow.session import table
 
 # Attributes known when a ticket is created.
 CREATION_FEATURES = (
@@ -41,6 +42,10 @@ CREATION_FEATURES = (
 )
 
 
+#: Ticket rows per part of the training data.
+_PART_ROWS = 250_000
+
+
 def held_out() -> Column:
     """Hold-out rule: tickets whose id ends in 0 or 1."""
     return F.col("ticket_id").rlike("[01]$")
@@ -108,12 +113,14 @@ def _creation_frame(spark: SparkSession, root: str) -> DataFrame:
     """Latest state with the columns the models use, checkpointed once to the shared folder.
 
     Fitting makes several passes over its input (indexing, then the solver); reading the
-    checkpoint avoids recomputing the latest-state aggregation for each of them.
+    checkpoint avoids recomputing the latest-state aggregation for each of them. Every pass reads
+    whole parts, which grow on the way to training, so their number follows the rows of the table.
     """
     cols = [
         "ticket_id", *CREATION_FEATURES, "status", "csat_score", "resolution_time_hours", "sla_breached",
     ]
-    return state_of(spark, root, cols).checkpoint()
+    parts = table(spark, root, "tickets").count() // _PART_ROWS + spark.sparkContext.defaultParallelism
+    return state_of(spark, root, cols).repartition(parts).checkpoint()
 
 
 def csat_predictor(spark: SparkSession, root: str) -> DataFrame:
