@@ -73,3 +73,10 @@ def test_term_counts_shuffle_only_counts(spark):
     counts = text.term_counts(_entries(spark, "ticket_id").select("ticket_id", terms))
     assert _plan(counts).count("Exchange") == 1
     assert {tuple(r) for r in counts.collect()} == {("no", 50, 100), ("yes", 50, 50)}
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark):
+    rows = spark.createDataFrame([("a", float("nan")), ("a", float("nan")), (None, None), (None, None), ("a", 1.0)], "t string, x double")
+    copies = reports.exact_copies(rows)
+    assert "REBALANCE_PARTITIONS" in _plan(copies)
+    assert sorted(r.n_copies for r in copies.collect()) == [1, 2, 2]

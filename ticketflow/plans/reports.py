@@ -66,8 +66,12 @@ def report_speed_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exact_copies(df: DataFrame) -> DataFrame:
-    """One row per group of identical rows (nulls and NaN equal themselves) with its size."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    """One row per group of identical rows (nulls and NaN equal themselves) with its size.
+
+    A task holds all its different rows in memory, and a well compressed file has more of them than fit.
+    So the rows are first dealt out in even parts, which also keeps the copies of one row spread.
+    """
+    return df.hint("rebalance").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def exact_duplicate_removal(spark: SparkSession, root: str) -> DataFrame:
