@@ -87,3 +87,21 @@ def test_second_rollback_changes_nothing(spark, odd, tmp_path):
     again = corrections.roll_back_exports(spark, corrections.STATES_TABLE, tickets, uploads, faulty, str(tmp_path / "again"))
     assert rows_of_spark(spark.table(corrections.STATES_TABLE)) == before
     assert rows_of_spark(again.select("ticket_id", "upload_id")) == rows_of_spark(first.select("ticket_id", "upload_id"))
+
+
+def test_tickets_are_not_shuffled_to_erase_customers(spark, sf0001, monkeypatch):
+    plans, stored = {}, corrections._stored
+
+    def seen(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, path)
+
+    monkeypatch.setattr(corrections, "_stored", seen)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        corrections.erase_customers(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans["tickets.parquet"] and "SortMergeJoin" not in plans["tickets.parquet"]
+    assert "SortMergeJoin" in plans["ticket_messages.parquet"]

@@ -41,6 +41,7 @@ def erase(
     one column customer_id, compared exactly. With a customer's tickets go the lines of their landing
     records and the messages of both. Line numbers stay, so erased lines leave gaps.
     The log counts the rows erased and kept per table and upload; messages belong to no upload.
+    Every task gets the list of customers, so the tickets with their long texts are not shuffled.
     """
     customers = customers.distinct()
     records = _stored(owners.join(customers, "customer_id", "left_semi"), f"{out}/erased_records")
@@ -52,7 +53,7 @@ def erase(
     }
     counts = []
     for name, rows in {"tickets": tickets, "landing_lines": lines, "ticket_messages": messages}.items():
-        keys = erased_keys[name]
+        keys = F.broadcast(erased_keys[name]) if name == "tickets" else erased_keys[name]
         kept = _stored(rows.join(keys, keys.columns, "left_anti").select(*rows.columns), f"{out}/{name}.parquet")
         upload = F.col("upload_id") if "upload_id" in rows.columns else F.lit(None).cast("long")
         for side, part in ((0, rows), (1, kept)):
