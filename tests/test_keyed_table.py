@@ -40,3 +40,15 @@ def test_first_row_stays_whatever_comes_later(spark):
     for batch in [*batches, *batches]:
         insert_first(table, spark.createDataFrame(batch, shape), uploads)
     assert {(r.ticket_id, r.note) for r in table.read().collect()} == {("a", "y"), ("b", "no notification")}
+
+
+def test_known_tickets_are_matched_without_a_broadcast(spark, monkeypatch):
+    merges = []
+    monkeypatch.setattr(KeyedTable, "merge", lambda self, rows, combine: merges.append(combine))
+    uploads = spark.createDataFrame([], "upload_id long, event_time timestamp")
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "ticket_id string, upload_id long")
+    insert_first(KeyedTable(spark, "unused", "ticket_id"), rows, uploads)
+    new = rows.withColumn("event_time", F.lit(None).cast("timestamp"))
+    both = merges[0](new.where("ticket_id = 'a'"), new)
+    assert "Broadcast" not in both._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.ticket_id for r in both.collect()) == ["a", "b"]

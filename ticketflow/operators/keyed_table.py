@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketflow.operators.joins import shuffled_join
 from ticketflow.operators.pipeline import process_tickets
 from ticketflow.operators.state import arrival_key, merge_latest, upload_arrivals
 from ticketflow.schema import PROCESSED_COLUMNS
@@ -110,7 +111,7 @@ def insert_first(table: KeyedTable, rows: DataFrame, uploads: DataFrame) -> None
     """Add the first row, in arrival order, of every ticket that the table does not hold yet."""
 
     def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        unknown = new if stored is None else new.join(stored.select("ticket_id"), "ticket_id", "left_anti")
+        unknown = new if stored is None else shuffled_join(new, stored.select("ticket_id"), "ticket_id", "left_anti")
         first = F.min_by(F.struct(*new.columns), arrival_key())
         added = unknown.groupBy("ticket_id").agg(first.alias("row")).select("row.*")
         return added if stored is None else stored.unionByName(added)
