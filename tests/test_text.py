@@ -145,3 +145,34 @@ def test_similar_tickets_hold_nearly_all_similarity(spark, sf0001):
         assert r.similarity == pytest.approx(likeness(r.ticket_id, r.similar_ticket)) and r.resolution_summary == solved[r.similar_ticket]
     best = sum(sum(sorted((likeness(a, b) for b in solved), reverse=True)[:3]) for a in open_)
     assert 0.95 * best <= sum(r.similarity for r in got) <= best + 1e-6
+
+
+def test_copies_are_searched_once(spark, tmp_path, monkeypatch):
+    from ticketflow.operators import nearest_sets
+
+    monkeypatch.setattr(nearest_sets, "run_dir", lambda *_: f"{tmp_path}/work")
+    shape = "id string, terms array<string>"
+    asked = spark.createDataFrame([(f"Q{i}", ["a", "b"]) for i in range(40)] + [("R", ["c"]), ("S", ["z"])], shape)
+    known = spark.createDataFrame([(f"K{i:02}", ["b", "a", "a"]) for i in range(50)] + [("L", ["c", "d"])], shape)
+    got = sorted(tuple(r) for r in nearest_sets.most_similar(asked, known, "id", "terms").collect())
+    assert got == sorted([(f"Q{i}", n + 1, f"K{n:02}", 1.0) for i in range(40) for n in range(3)] + [("R", 1, "L", 0.5)])
+    assert spark.read.parquet(f"{tmp_path}/work/candidates").count() == 4
+
+
+def test_large_cells_are_searched_in_part(monkeypatch):
+    import numpy as np
+
+    from ticketflow.operators import nearest_sets
+
+    pick = np.random.default_rng(5)
+    topics = [pick.choice(5000, 30, replace=False) for _ in range(40)]
+    sets = [np.unique(np.append(pick.choice(topics[i % 40], 20), pick.integers(5000, 10**6, 3))) for i in range(4200)]
+    asked, members = sets[:200], sets[200:]
+    full = nearest_sets._jaccard(asked, members)
+    assert full[3, 7] == len(set(asked[3]) & set(members[7])) / len(set(asked[3]) | set(members[7]))
+    compared, jaccard = [], nearest_sets._jaccard
+    monkeypatch.setattr(nearest_sets, "_jaccard", lambda a, b: compared.append(len(a) * len(b)) or jaccard(a, b))
+    rows, places, values = nearest_sets._nearest(asked, members, 3, 4)
+    assert np.allclose(values, full[rows, places]) and np.bincount(rows).max() == 3
+    assert values.sum() >= 0.95 * np.sort(full, axis=1)[:, -3:].sum()
+    assert sum(compared) - len(members) * 64 < full.size / 4
