@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ticketflow.operators.keyed_table import KeyedTable, Summary, insert_first
+from ticketflow.operators.state import merge_latest
 from ticketflow.session import run_dir
 
 
@@ -52,3 +53,12 @@ def test_known_tickets_are_matched_without_a_broadcast(spark, monkeypatch):
     both = merges[0](new.where("ticket_id = 'a'"), new)
     assert "Broadcast" not in both._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.ticket_id for r in both.collect()) == ["a", "b"]
+
+
+def test_newer_rows_replace_stored_ones_in_one_shuffle(spark):
+    stored = spark.createDataFrame([("a", 1, "old"), ("b", 5, "kept"), ("c", 1, "alone")], "id string, at int, note string")
+    new = spark.createDataFrame([("a", 2, "newer"), ("a", 3, "newest"), ("b", 4, "late"), ("d", 1, "first")], stored.schema)
+    merged = merge_latest(stored, new, "id", F.col("at"), stored.columns)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert {r.id: r.note for r in merged.collect()} == {"a": "newest", "b": "kept", "c": "alone", "d": "first"}
