@@ -114,8 +114,22 @@ def landing_triggers(notifications: DataFrame, prefix: str = LANDING_PREFIX) ->
     return hits.dropDuplicates(["upload_id"]).select("upload_id", "event_time", "event_name", "object_key")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let new streams keep what they remember in RocksDB, so that it may outgrow the executors' memory.
+
+    A stream that is started again stays with the store that its checkpoint names.
+    """
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Each batch saves its changes only, and all stores of an executor share one bounded memory.
+    spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+    spark.conf.set(f"{store}.rocksdb.trackTotalNumberOfRows", "false")
+
+
 def append_to(df: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append a stream to a Parquet folder of its own, processing what is available now."""
+    keep_state_on_disk(df.sparkSession)
     return (
         df.writeStream.format("parquet")
         .option("path", out_dir)
