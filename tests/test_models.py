@@ -6,6 +6,8 @@ import math
 import os
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -79,3 +81,20 @@ def test_training_data_comes_in_parts_of_bounded_size(spark, tmp_path, monkeypat
     frame = models._creation_frame(spark, str(tmp_path))
     sizes = frame.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) <= 40
+
+
+def test_likeliest_class_is_that_of_the_model(spark):
+    # Most coefficients are zero, and one row has no feature at all.
+    rows = [(float(i % 3), Vectors.sparse(1000, {i % 3: 1.0 + i % 2, 10 + i % 7: 0.5})) for i in range(60)]
+    df = spark.createDataFrame([*rows, (1.0, Vectors.sparse(1000, {}))], ["label", "features"])
+    model = LogisticRegression(family="multinomial", regParam=0.01).fit(df)
+    both = model.transform(df).select("prediction", models._likeliest_class(model, "features").alias("own")).collect()
+    assert len({r.own for r in both}) == 3 and all(r.prediction == r.own for r in both)
+
+
+def test_messages_are_split_into_terms_once(spark, folder, monkeypatch):
+    made = []
+    split = models.RegexTokenizer.transform
+    monkeypatch.setattr(models.RegexTokenizer, "transform", lambda self, df: made.append(1) or split(self, df))
+    plan = models.sentiment_classifier(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert made == [1] and "initial_message" not in plan and "msg" not in plan

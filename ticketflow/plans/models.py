@@ -8,8 +8,10 @@ indexes, coefficients, trees) reach the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -79,8 +81,31 @@ def sentiment_labels() -> Column:
     return expr
 
 
+def _likeliest_class(model: LogisticRegressionModel, features: str) -> Column:
+    """The class that a multinomial `model` finds likeliest for the sparse vectors in the column `features`.
+
+    It adds up the coefficients of a row's own features. The model's `transform` goes through all coefficients
+    for every row when many of them are zero, which takes milliseconds with this many features.
+    """
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+
+    @F.pandas_udf("double")
+    def likeliest(indices: pd.Series, values: pd.Series) -> pd.Series:
+        rows = np.repeat(np.arange(len(indices)), indices.map(len))
+        used = np.concatenate([*indices, []]).astype(int)
+        amounts = np.concatenate([*values, []])
+        margins = [np.bincount(rows, w[used] * amounts, len(indices)) + b for w, b in zip(weights, intercepts)]
+        return pd.Series(np.argmax(margins, axis=0).astype(float))
+
+    parts = F.unwrap_udt(features)
+    return likeliest(parts["indices"], parts["values"])
+
+
 def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predict the sentiment label from the first message: term TF-IDF + multinomial regression."""
+    """Predict the sentiment label from the first message: term TF-IDF + multinomial regression.
+
+    Messages are split into terms once; fitting and predicting read the counts from the shared folder.
+    """
     s = (
         state_of(spark, root, ["ticket_id", "customer_sentiment", "initial_message"])
         .select(
@@ -89,23 +114,20 @@ def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce("initial_message", F.lit("")).alias("msg"),
         )
         .where(F.col("actual").isNotNull())
-        .checkpoint()
     )
-    label = StringIndexer(inputCol="actual", outputCol="_label")
+    terms = RegexTokenizer(inputCol="msg", outputCol="_terms", pattern=TERM_PATTERN, gaps=False).transform(s)
+    counts = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 18).transform(terms)
+    counts = counts.select("ticket_id", "actual", "_tf").checkpoint()
     stages = [
-        label,
-        RegexTokenizer(inputCol="msg", outputCol="_terms", pattern=TERM_PATTERN, gaps=False),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 18),
+        StringIndexer(inputCol="actual", outputCol="_label"),
         IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
         LogisticRegression(
             featuresCol="_features", labelCol="_label", family="multinomial", maxIter=60, regParam=0.002
         ),
     ]
-    train = s.where(~held_out())
-    model = Pipeline(stages=stages).fit(train)
-    names = model.stages[0].labelsArray[0]
-    out = model.transform(s.where(held_out()))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
+    labels, idf, regression = Pipeline(stages=stages).fit(counts.where(~held_out())).stages
+    out = idf.transform(counts.where(held_out())).withColumn("prediction", _likeliest_class(regression, "_features"))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labelsArray[0])
     return to_label.transform(out).select("ticket_id", "actual", "predicted")
 
 
